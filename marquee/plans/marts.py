@@ -36,14 +36,21 @@ def fct_movies(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", *FACT_MOVIE_FIELDS)
 
 
+# Fixed-point type for exact popularity means (ten decimals, twenty integer digits).
+EXACT_POPULARITY = "decimal(30,10)"
+
+
 def dim_people(credits: DataFrame) -> DataFrame:
     """One row per person (null id included): a surviving credit's attributes and mean popularity.
 
     The survivor is the credit first by gender (Male, Female, Non-binary,
     other), then popularity descending, then name, original name and
     department ascending, nulls last throughout. Popularity is the mean over
-    all the person's credits, taken before choosing, rounded to 3 decimals.
-    Both are mergeable aggregates, so a prolific person is combined map-side.
+    all the person's credits, taken before choosing, rounded half away from
+    zero to 3 decimals. The mean is summed in decimal, so it is exact and does
+    not depend on how rows are split across partitions (a floating-point sum
+    can land 1770.5 on either side of the rounding boundary). Both are
+    mergeable aggregates, so a prolific person is combined map-side.
     """
     attrs = F.struct("name", "original_name", "gender", "known_for_department")
     order = F.struct(
@@ -55,11 +62,11 @@ def dim_people(credits: DataFrame) -> DataFrame:
     )
     people = credits.groupBy("person_id").agg(
         F.min_by(attrs, order).alias("s"),
-        F.avg("popularity").alias("mean_popularity"),
+        F.avg(F.col("popularity").cast(EXACT_POPULARITY)).alias("mean_popularity"),
     )
     return people.select(
         "person_id", "s.name", "s.original_name", "s.gender", "s.known_for_department",
-        round_half_away("mean_popularity", 3).alias("popularity"),
+        round_half_away("mean_popularity", 3).cast("double").alias("popularity"),
     )
 
 

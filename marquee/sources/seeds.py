@@ -25,8 +25,11 @@ RESPONSE_SHAPES = {
     "languages": "ARRAY<STRUCT<iso_639_1: STRING, english_name: STRING, name: STRING>>",
 }
 
-# Fully quoted, quotes doubled, UTF-8, with a header: the seed file format.
-CSV_OPTIONS = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Fully quoted, quotes doubled, UTF-8, with a header, blanks kept: the seed file format.
+CSV_OPTIONS = {
+    "header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

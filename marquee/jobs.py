@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marquee.operators import dedup, profiling
-from marquee.plans import analyses, legacy, marts, quality, staging
+from marquee.plans import analyses, build, legacy, marts, quality, staging
 from marquee.session import shared_folder
 from marquee.sources import landing, seeds, sinks
 from marquee.sources.tables import Tables
@@ -118,41 +117,22 @@ def bridge_movies_prod_companies(spark: SparkSession, data_dir: str) -> DataFram
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eleven marts, each replacing its previous version; (mart, row_count)."""
     t = Tables(spark, data_dir)
-    raw = t.movie_details_raw
-    latest = staging.latest_movie_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = marts.build_star(raw, t.code_lists(), latest)
-        counts = sinks.write_tables(built, output_folder(spark, data_dir, "star"))
-    finally:
-        latest.unpersist()
+    counts = build.write_star(t.movie_details_raw, t.code_lists(), output_folder(spark, data_dir, "star"))
     return sinks.row_counts(spark, {name: counts[name] for name in marts.MART_NAMES}, "mart")
 
 
 # Quality checks.
 
-def _all_models(t: Tables, latest: DataFrame) -> dict[str, DataFrame]:
-    code_lists = t.code_lists()
-    models = marts.staging_models(t.movie_details_raw, latest)
-    return {
-        "genre_codes": code_lists["genres"], "country_codes": code_lists["countries"],
-        "language_codes": code_lists["languages"],
-        **models, **marts.marts_from_models(models, code_lists),
-    }
-
-
-def _bounded_result(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a small, bounded result (a report) so cached inputs can be released."""
-    return spark.createDataFrame(df.collect(), df.schema)
-
-
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 103 declared checks; one report row per check with failures, severity and status."""
+    """All 103 declared checks; one report row per check with failures, severity and status.
+
+    The models are written first and checked as written tables.
+    """
     t = Tables(spark, data_dir)
-    latest = staging.latest_movie_records(t.movie_details_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _bounded_result(spark, quality.quality_report(_all_models(t, latest)))
-    finally:
-        latest.unpersist()
+    folder = output_folder(spark, data_dir, "quality")
+    _, report = build.build_and_check(spark, t.movie_details_raw, t.code_lists(),
+                                      f"{folder}/marts", f"{folder}/models")
+    return report
 
 
 def seed_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,7 +461,7 @@ def legacy_bridge_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the older star from the text exports; (model, row_count) per written model."""
     t = Tables(spark, data_dir)
-    details = legacy.legacy_movie_details(t.legacy_movie_details).persist(StorageLevel.MEMORY_AND_DISK)
+    details = sinks.materialize(legacy.legacy_movie_details(t.legacy_movie_details))
     try:
         models = legacy.build_legacy_star(
             t.legacy_movie_details, t.legacy_credits, t.legacy_people,

@@ -18,9 +18,10 @@ shuffle as one row with its count.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
@@ -162,6 +163,9 @@ def grade_by_thresholds(failures: Column, warn_at: int = 10, error_at: int = 100
 
 
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "severity", "status"]
+REPORT_SCHEMA = (
+    "table_name STRING, check_name STRING, column_name STRING, failures BIGINT, severity STRING, status STRING"
+)
 
 
 def _labelled(check: Check, failures: Column) -> list[Column]:
@@ -194,3 +198,21 @@ def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         report = report.unionByName(part)
     return report.withColumn("status", grade(F.col("failures"), F.col("severity"))).select(*REPORT_COLUMNS)
+
+
+def run_checks_concurrently(spark: SparkSession, checks: list[Check], tables: dict[str, DataFrame],
+                            parallel: int = 8) -> DataFrame:
+    """Run a suite as one small job per checked table, several at a time; return the report.
+
+    One union of every check would be a single plan with hundreds of stages,
+    which adaptive execution re-plans after each one; per-table jobs keep
+    each plan small and let independent tables share the cluster. The report
+    is bounded (one row per check), so it is gathered and returned as a
+    small frame.
+    """
+    by_table: dict[str, list[Check]] = {}
+    for check in checks:
+        by_table.setdefault(check.table, []).append(check)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(lambda group: run_checks(group, tables).collect(), by_table.values()))
+    return spark.createDataFrame([row for part in parts for row in part], REPORT_SCHEMA)

@@ -136,6 +136,12 @@ MART_NAMES = [
 ]
 
 
+STAGING_MODEL_NAMES = [
+    "stg_movies", "stg_cast", "stg_crew", "int_credits", "int_movie_genres", "int_movie_countries",
+    "int_movie_companies",
+]
+
+
 def staging_models(raw: DataFrame, latest: DataFrame | None = None) -> dict[str, DataFrame]:
     """Staging and intermediate models from one shared newest-record step."""
     latest = latest if latest is not None else staging.latest_movie_records(raw)

@@ -15,12 +15,11 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import marts, quality, staging
+from marquee.plans import build, marts, quality
 from marquee.sources import sinks
 
 VERSIONS_SCHEMA = "version STRING, published_at TIMESTAMP"
@@ -44,18 +43,6 @@ def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame] | N
     return sinks.read_tables(spark, f"{folder.rstrip('/')}/versions/{version}", marts.MART_NAMES)
 
 
-def check_staged(spark: SparkSession, raw: DataFrame, code_lists: dict[str, DataFrame], latest: DataFrame,
-                 staged: dict[str, DataFrame]) -> DataFrame:
-    """The quality report over staging models and the staged (written) marts, materialised."""
-    tables = {
-        "genre_codes": code_lists["genres"], "country_codes": code_lists["countries"],
-        "language_codes": code_lists["languages"],
-        **marts.staging_models(raw, latest), **staged,
-    }
-    report = quality.quality_report(tables)
-    return spark.createDataFrame(report.collect(), report.schema)
-
-
 def gated_publish(spark: SparkSession, raw: DataFrame, code_lists: dict[str, DataFrame], folder: str,
                   version: str | None = None) -> DataFrame:
     """Build, stage, check and (when clean of errors) publish the marts.
@@ -66,14 +53,9 @@ def gated_publish(spark: SparkSession, raw: DataFrame, code_lists: dict[str, Dat
     folder = folder.rstrip("/")
     now = datetime.datetime.now(datetime.timezone.utc)
     version = version or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged_folder = f"{folder}/versions/{version}"
-    latest = staging.latest_movie_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_tables(marts.build_star(raw, code_lists, latest), staged_folder)
-        staged = sinks.read_tables(spark, staged_folder, marts.MART_NAMES)
-        report = check_staged(spark, raw, code_lists, latest, staged)
-    finally:
-        latest.unpersist()
+    _, report = build.build_and_check(
+        spark, raw, code_lists, f"{folder}/versions/{version}", f"{folder}/checked/{version}"
+    )
     outcome = quality.suite_outcome(report).first()
     published = outcome["errored"] == 0
     if published:

@@ -14,13 +14,11 @@ Steps, each a Spark job over the previous step's written output:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import marts, quality, staging
-from marquee.plans.publish import check_staged
-from marquee.sources import landing, seeds, sinks
+from marquee.plans import build, marts, quality, staging
+from marquee.sources import landing, seeds
 from marquee.sources.tables import read_discovered_ids, read_raw_details
 
 
@@ -54,13 +52,8 @@ def catalog_refresh(spark: SparkSession, pages: DataFrame, payload_source: DataF
     seeds.refresh_code_lists(responses, f"{folder}/seeds")
     code_lists = {name: seeds.read_seed(spark, f"{folder}/seeds/{name}", name) for name in seeds.SEED_COLUMNS}
     raw = read_raw_details(spark, raw_path)
-    latest = staging.latest_movie_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = sinks.write_tables(marts.build_star(raw, code_lists, latest), f"{folder}/star")
-        staged = sinks.read_tables(spark, f"{folder}/star", marts.MART_NAMES)
-        report = check_staged(spark, raw, code_lists, latest, staged)
-    finally:
-        latest.unpersist()
+    counts, report = build.build_and_check(spark, raw, code_lists, f"{folder}/star", f"{folder}/models")
+    counts = {name: counts[name] for name in marts.MART_NAMES}
     outcome = quality.suite_outcome(report).first()
     return spark.createDataFrame(
         [(titles, envelopes, len(counts), sum(counts.values()), int(outcome["checks"]), int(outcome["passed"]),

@@ -44,17 +44,14 @@ def latest_movie_records(raw: DataFrame, fields: list[str] | None = None, exact_
 
 
 def _movie_columns(p: Column, fields: list[str]) -> list[Column]:
+    # The declared read schema already fixes revenue and vote_count as bigint,
+    # popularity and vote_average as double and the flags as boolean; only the
+    # narrowing casts and the date parse can fail.
     typed = {
         "release_date": strict_date(p["release_date"], "release_date"),
         "original_language": F.lower(p["original_language"]),
         "budget": strict_cast(p["budget"], "int", "budget"),
         "runtime": strict_cast(p["runtime"], "int", "runtime"),
-        "revenue": strict_cast(p["revenue"], "bigint", "revenue"),
-        "vote_count": strict_cast(p["vote_count"], "bigint", "vote_count"),
-        "popularity": strict_cast(p["popularity"], "double", "popularity"),
-        "vote_average": strict_cast(p["vote_average"], "double", "vote_average"),
-        "adult": strict_cast(p["adult"], "boolean", "adult"),
-        "video": strict_cast(p["video"], "boolean", "video"),
     }
     return [typed.get(f, p[f]).alias(f) for f in fields]
 

@@ -34,26 +34,35 @@ def output_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_folder(spark)}/marquee/{key}/{job}"
 
 
+# A payload leaf that is cheap to read; enough to tell a failed lookup (null payload).
+PAYLOAD_PRESENCE = ["adult"]
+
+
 def _movies(t: Tables, fields: list[str]) -> DataFrame:
-    return staging.stg_movies(t.movie_details_raw, fields=fields)
+    """Typed movies carrying only ``fields``, read from storage with a narrowed schema."""
+    return staging.stg_movies(t.raw_details(fields), fields=fields)
+
+
+def _credits(t: Tables) -> DataFrame:
+    return staging.int_credits(t.raw_details(staging.CREDIT_FIELDS))
 
 
 # Staging and intermediate models.
 
 def stg_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_movies(Tables(spark, data_dir).movie_details_raw)
+    return _movies(Tables(spark, data_dir), staging.MOVIE_FIELDS)
 
 
 def stg_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_cast(Tables(spark, data_dir).movie_details_raw)
+    return staging.stg_cast(Tables(spark, data_dir).raw_details(staging.CREDIT_FIELDS))
 
 
 def stg_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_crew(Tables(spark, data_dir).movie_details_raw)
+    return staging.stg_crew(Tables(spark, data_dir).raw_details(staging.CREDIT_FIELDS))
 
 
 def int_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.int_credits(Tables(spark, data_dir).movie_details_raw)
+    return _credits(Tables(spark, data_dir))
 
 
 def int_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +212,8 @@ def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_rows(t: Tables) -> DataFrame:
-    return t.movie_details_raw.select("movie_id", "ingested_at", F.col("payload_json").isNull().alias("failed"))
+    raw = t.raw_details(PAYLOAD_PRESENCE)
+    return raw.select("movie_id", "ingested_at", F.col("payload_json").isNull().alias("failed"))
 
 
 def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +284,7 @@ def preview_movies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     The ids are found from the id column alone, and only those movies' rows
     go through the newest-record step.
     """
-    raw = Tables(spark, data_dir).movie_details_raw
+    raw = Tables(spark, data_dir).raw_details(["title", "release_date"])
     first_ids = raw.select("movie_id").distinct().orderBy("movie_id").limit(n)
     picked = raw.join(F.broadcast(first_ids), "movie_id", "left_semi")
     movies = staging.stg_movies(picked, fields=["title", "release_date"])
@@ -287,7 +297,7 @@ def credits_for_movie(spark: SparkSession, data_dir: str, movie_id: int | None =
     With a literal id the filter reaches the Parquet scan, so only that
     movie's rows are read past the row-group statistics.
     """
-    raw = Tables(spark, data_dir).movie_details_raw
+    raw = Tables(spark, data_dir).raw_details(staging.CREDIT_FIELDS)
     if movie_id is None:
         busiest = (raw.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
                    .orderBy(F.col("n").desc(), "movie_id").limit(1).collect())
@@ -304,7 +314,7 @@ def export_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's newest record with its nested payload fields as JSON text (nulls written)."""
     nested = ["genres", "origin_country", "production_companies", "belongs_to_collection",
               "production_countries", "spoken_languages", "credits"]
-    latest = staging.latest_movie_records(Tables(spark, data_dir).movie_details_raw, nested)
+    latest = staging.latest_movie_records(Tables(spark, data_dir).raw_details(nested))
     flat = latest.select("movie_id", *[F.col(f"payload_json.{c}").alias(c) for c in nested])
     return serialize_nested(flat, nested)
 
@@ -320,8 +330,7 @@ def genre_roi(spark: SparkSession, data_dir: str, since: int = 2000) -> DataFram
 
 def top_grossing_actors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     t = Tables(spark, data_dir)
-    credits = staging.int_credits(t.movie_details_raw)
-    return analyses.top_grossing_actors(credits, _movies(t, ["revenue"]), k)
+    return analyses.top_grossing_actors(_credits(t), _movies(t, ["revenue"]), k)
 
 
 def top_grossing_studios(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -343,8 +352,7 @@ def most_popular_movies(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def actor_career_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    credits = staging.int_credits(t.movie_details_raw)
-    return analyses.actor_career_earnings(credits, _movies(t, ["release_date", "revenue"]))
+    return analyses.actor_career_earnings(_credits(t), _movies(t, ["release_date", "revenue"]))
 
 
 def budget_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +397,7 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One mergeable aggregate per movie; a much-refetched movie is combined map-side.
     """
-    raw = Tables(spark, data_dir).movie_details_raw
+    raw = Tables(spark, data_dir).raw_details(PAYLOAD_PRESENCE)
     ok = F.col("payload_json").isNotNull()
     per_movie = raw.groupBy("movie_id").agg(
         F.max(F.struct(F.col("ingested_at"), ok.alias("ok"))).alias("newest"),

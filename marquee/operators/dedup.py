@@ -20,10 +20,11 @@ def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Col
 
     Order: greatest ``ts``; at equal times a non-null value beats a null one
     (a failed lookup at the same instant does not hide a success); remaining
-    ties go to the greatest hash of the whole value, so every model built from
-    the same input picks the same record. Pass ``exact_ties=False`` when
-    (key, ts) is known to be unique, to avoid reading every nested field for
-    the hash.
+    ties go to the greatest hash of the value as read, so the pick is
+    repeatable and does not depend on row order or partitioning. Jobs that
+    read a narrowed payload hash only what they read; a full build reads and
+    hashes the whole payload. Pass ``exact_ties=False`` when (key, ts) is
+    known to be unique.
 
     ``value_expr`` may project the value down to the fields a caller needs
     (nested pruning); it must be null exactly when the value is null.

@@ -22,18 +22,41 @@ CREW_MEMBER = (
     "job: STRING, department: STRING>"
 )
 
-PAYLOAD = (
-    "STRUCT<imdb_id: STRING, title: STRING, original_title: STRING, status: STRING, "
-    "release_date: STRING, original_language: STRING, adult: BOOLEAN, video: BOOLEAN, "
-    "revenue: BIGINT, budget: BIGINT, runtime: BIGINT, popularity: DOUBLE, "
-    "vote_average: DOUBLE, vote_count: BIGINT, overview: STRING, tagline: STRING, "
-    "homepage: STRING, backdrop_path: STRING, poster_path: STRING, "
-    f"genres: ARRAY<{GENRE}>, origin_country: ARRAY<STRING>, "
-    f"production_companies: ARRAY<{COMPANY}>, belongs_to_collection: {COLLECTION}, "
-    f"production_countries: ARRAY<{PRODUCTION_COUNTRY}>, "
-    f"spoken_languages: ARRAY<{SPOKEN_LANGUAGE}>, "
-    f"credits: STRUCT<`cast`: ARRAY<{CAST_MEMBER}>, crew: ARRAY<{CREW_MEMBER}>>>"
-)
+# Fields of a fetched movie payload, in stored order, with their types.
+PAYLOAD_FIELDS = {
+    "imdb_id": "STRING", "title": "STRING", "original_title": "STRING", "status": "STRING",
+    "release_date": "STRING", "original_language": "STRING", "adult": "BOOLEAN", "video": "BOOLEAN",
+    "revenue": "BIGINT", "budget": "BIGINT", "runtime": "BIGINT", "popularity": "DOUBLE",
+    "vote_average": "DOUBLE", "vote_count": "BIGINT", "overview": "STRING", "tagline": "STRING",
+    "homepage": "STRING", "backdrop_path": "STRING", "poster_path": "STRING",
+    "genres": f"ARRAY<{GENRE}>", "origin_country": "ARRAY<STRING>",
+    "production_companies": f"ARRAY<{COMPANY}>", "belongs_to_collection": COLLECTION,
+    "production_countries": f"ARRAY<{PRODUCTION_COUNTRY}>",
+    "spoken_languages": f"ARRAY<{SPOKEN_LANGUAGE}>",
+    "credits": f"STRUCT<`cast`: ARRAY<{CAST_MEMBER}>, crew: ARRAY<{CREW_MEMBER}>>",
+}
+
+
+def payload_type(fields=None) -> str:
+    """The payload struct type, narrowed to ``fields`` (in stored order) when given."""
+    names = [f for f in PAYLOAD_FIELDS if fields is None or f in fields]
+    unknown = set(fields or []) - set(PAYLOAD_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown payload fields: {sorted(unknown)}")
+    return "STRUCT<" + ", ".join(f"{n}: {PAYLOAD_FIELDS[n]}" for n in names) + ">"
+
+
+def raw_details(fields=None) -> str:
+    """Schema of the raw envelope, its payload narrowed to ``fields`` when given.
+
+    Reading with a narrowed schema is how nested pruning reaches the scan: the
+    reader skips every other payload column, and a null payload still reads
+    as null because Parquet records struct nullness in each leaf column.
+    """
+    return f"movie_id BIGINT, payload_json {payload_type(fields)}, ingested_at TIMESTAMP"
+
+
+PAYLOAD = payload_type()
 
 # One row per fetch of one movie: the raw envelope.
 MOVIE_DETAILS_RAW = f"movie_id BIGINT, payload_json {PAYLOAD}, ingested_at TIMESTAMP"

@@ -16,9 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_raw_details(spark: SparkSession, path: str) -> DataFrame:
-    """Scan raw detail envelopes (a file, folder or glob) in place."""
-    return spark.read.schema(schemas.MOVIE_DETAILS_RAW).parquet(path)
+def read_raw_details(spark: SparkSession, path: str, fields: list[str] | None = None) -> DataFrame:
+    """Scan raw detail envelopes (a file, folder or glob) in place.
+
+    ``fields`` narrows the payload to the fields a job reads, so no other
+    payload column is read from storage.
+    """
+    return spark.read.schema(schemas.raw_details(fields)).parquet(path)
 
 
 def read_discovered_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +45,10 @@ class Tables:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
 
+    def raw_details(self, fields: list[str] | None = None) -> DataFrame:
+        """The raw envelope with its payload narrowed to ``fields``."""
+        return read_raw_details(self.spark, table_path(self.data_dir, "movie_details_raw"), fields)
+
     def code_lists(self) -> dict[str, DataFrame]:
         return {
             "genres": self.genre_codes,

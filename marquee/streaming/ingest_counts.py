@@ -41,12 +41,13 @@ def start_ingest_counts(spark: SparkSession, source: str, state_folder: str, fil
     """Start the stream over Parquet envelopes landing in ``source`` (a folder or a glob).
 
     ``state_folder`` holds the checkpoint and the per-batch partial counts;
-    reuse it to resume. Only the columns the counts need are read.
+    reuse it to resume. Only the columns the counts need are read: the id, the
+    time and one payload leaf, which is enough to tell a failed lookup.
     """
     state_folder = state_folder.rstrip("/")
     partials_path = f"{state_folder}/partials"
     stream = (
-        spark.readStream.schema(schemas.MOVIE_DETAILS_RAW)
+        spark.readStream.schema(schemas.raw_details(["adult"]))
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
         .select("movie_id", "ingested_at", F.col("payload_json").isNull().alias("failed"))

@@ -16,19 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.operators.quantiles import exact_quantiles, quantile_columns
 from marquee.plans.marts import dim_people
 
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first k rows by ``order`` with a 1-based ``rank``.
+    """The first k rows by ``order`` with a 1-based ``rank`` as the first column.
 
     ``orderBy().limit()`` runs as a per-partition top-k merged in one small
-    step; the rank window then sees k rows only.
+    step; the k winning rows (a bound set by the caller) are then numbered in
+    order and returned as a small frame, so no window ever spans the data.
     """
     top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    rows = top.collect()
+    schema = StructType([StructField("rank", IntegerType(), False), *top.schema.fields])
+    return df.sparkSession.createDataFrame([(i + 1, *row) for i, row in enumerate(rows)], schema)
 
 
 def cast_pairs(credits: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.operators.quantiles import exact_quantiles, quantile_columns
-from marquee.plans.marts import dim_people
+from marquee.plans.marts import people, person_survivor_key
 
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -67,22 +67,38 @@ def genre_roi(movies: DataFrame, bridge_genres: DataFrame, genres: DataFrame, si
 
 
 def actor_revenue(credits: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per actor: distinct movies cast in and their summed revenue (each movie once)."""
+    """Per actor: name (the person's surviving credit), distinct movies cast in and their revenue.
+
+    One pass over the credits: first per (person, movie), which the credits'
+    movie partitioning already serves, so several roles in a movie count
+    once; then per person, carrying the survivor key so the name comes from
+    all of the person's credits, cast and crew.
+    """
+    per_pair = (
+        credits.join(movies.select("movie_id", "revenue"), "movie_id", "left")
+        .groupBy("person_id", "movie_id")
+        .agg(
+            F.max(F.col("credit_type") == "Cast").alias("cast"),
+            F.max("revenue").alias("revenue"),
+            F.min(person_survivor_key()).alias("s"),
+        )
+    )
     return (
-        cast_pairs(credits)
-        .join(movies.select("movie_id", "revenue"), "movie_id", "left")
-        .groupBy("person_id")
-        .agg(F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("revenue"))
+        per_pair.groupBy("person_id")
+        .agg(
+            F.count_if("cast").alias("movies"),
+            F.sum(F.when(F.col("cast"), F.col("revenue"))).alias("revenue"),
+            F.min("s").alias("s"),
+        )
+        .where(F.col("person_id").isNotNull() & (F.col("movies") > 0))
+        .select("person_id", F.col("s.attrs.name").alias("name"), "movies", "revenue")
     )
 
 
 def top_grossing_actors(credits: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
-    """The k actors whose movies grossed most; names from the person dimension of those k only."""
+    """The k actors whose movies grossed most, each movie once per actor."""
     order = [F.col("revenue").desc_nulls_last(), F.col("person_id").asc()]
-    top = _ranked(actor_revenue(credits, movies), order, k)
-    ids = top.select("person_id")
-    names = dim_people(credits.join(F.broadcast(ids), "person_id", "left_semi")).select("person_id", "name")
-    return top.join(F.broadcast(names), "person_id", "left").select(
+    return _ranked(actor_revenue(credits, movies), order, k).select(
         "rank", "person_id", "name", "movies", "revenue"
     )
 
@@ -106,10 +122,11 @@ def top_grossing_studios(bridge_companies: DataFrame, movies: DataFrame, compani
 
 
 def most_popular_actors(credits: DataFrame, k: int = 10) -> DataFrame:
-    """The k people with a cast credit ranked by their mean credit popularity."""
-    people = dim_people(credits)
-    actors = credits.where(F.col("credit_type") == "Cast").select("person_id")
-    candidates = people.join(actors, "person_id", "left_semi")
+    """The k people with a cast credit ranked by their mean credit popularity.
+
+    The person dimension and the has-a-cast-credit test are one aggregation.
+    """
+    candidates = people(credits, acts=F.max(F.col("credit_type") == "Cast")).where(F.col("acts"))
     order = [F.col("popularity").desc_nulls_last(), F.col("person_id").asc()]
     return _ranked(candidates, order, k).select("rank", "person_id", "name", "popularity")
 

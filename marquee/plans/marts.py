@@ -7,7 +7,7 @@ shuffles the raw envelope once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import blank_to_null, gender_rank, nulls_last_key, round_half_away
@@ -40,6 +40,39 @@ def fct_movies(movies: DataFrame) -> DataFrame:
 EXACT_POPULARITY = "decimal(30,10)"
 
 
+def person_survivor_key() -> Column:
+    """Sort key of a person's credits: the smallest key is the surviving credit.
+
+    Gender (Male, Female, Non-binary, other), then popularity descending,
+    then name, original name and department ascending, nulls last
+    throughout; the attributes close the key, so ``min`` of it picks one
+    whole credit and is associative (it can be taken in stages).
+    """
+    return F.struct(
+        F.struct(
+            gender_rank("gender"),
+            *nulls_last_key("popularity", descending=True),
+            *nulls_last_key("name"),
+            *nulls_last_key("original_name"),
+            *nulls_last_key("known_for_department"),
+        ).alias("order"),
+        F.struct("name", "original_name", "gender", "known_for_department").alias("attrs"),
+    )
+
+
+def people(credits: DataFrame, **extra: Column) -> DataFrame:
+    """``dim_people`` plus any extra per-person aggregates, in one aggregation."""
+    grouped = credits.groupBy("person_id").agg(
+        F.min(person_survivor_key()).alias("s"),
+        F.avg(F.col("popularity").cast(EXACT_POPULARITY)).alias("mean_popularity"),
+        *[agg.alias(name) for name, agg in extra.items()],
+    )
+    return grouped.select(
+        "person_id", "s.attrs.name", "s.attrs.original_name", "s.attrs.gender", "s.attrs.known_for_department",
+        round_half_away("mean_popularity", 3).cast("double").alias("popularity"), *extra,
+    )
+
+
 def dim_people(credits: DataFrame) -> DataFrame:
     """One row per person (null id included): a surviving credit's attributes and mean popularity.
 
@@ -52,22 +85,7 @@ def dim_people(credits: DataFrame) -> DataFrame:
     can land 1770.5 on either side of the rounding boundary). Both are
     mergeable aggregates, so a prolific person is combined map-side.
     """
-    attrs = F.struct("name", "original_name", "gender", "known_for_department")
-    order = F.struct(
-        gender_rank("gender"),
-        *nulls_last_key("popularity", descending=True),
-        *nulls_last_key("name"),
-        *nulls_last_key("original_name"),
-        *nulls_last_key("known_for_department"),
-    )
-    people = credits.groupBy("person_id").agg(
-        F.min_by(attrs, order).alias("s"),
-        F.avg(F.col("popularity").cast(EXACT_POPULARITY)).alias("mean_popularity"),
-    )
-    return people.select(
-        "person_id", "s.name", "s.original_name", "s.gender", "s.known_for_department",
-        round_half_away("mean_popularity", 3).cast("double").alias("popularity"),
-    )
+    return people(credits)
 
 
 def dim_companies(movie_companies: DataFrame) -> DataFrame:

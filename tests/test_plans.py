@@ -41,7 +41,7 @@ def test_newest_record_step_combines_before_the_shuffle(spark, sf0001):
     text = formatted(jobs.stg_movies(spark, sf0001))
     assert "partial_max_by" in text
     people = formatted(jobs.dim_people(spark, sf0001))
-    assert "partial_min_by" in people and "partial_avg" in people
+    assert "partial_min(" in people and "partial_avg" in people
 
 
 def test_narrowed_jobs_read_only_needed_payload_fields(spark, sf0001):

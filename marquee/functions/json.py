@@ -30,3 +30,14 @@ def to_json_keep_nulls(c) -> Column:
 def serialize_nested(df: DataFrame, columns: list[str]) -> DataFrame:
     """Turn each listed nested column into JSON text; a null value stays null."""
     return df.withColumns({name: to_json_keep_nulls(name) for name in columns})
+
+
+def extract_json_fields(df: DataFrame, column: str, fields: dict[str, str]) -> DataFrame:
+    """Add one column per top-level JSON field, extracted as text and then cast.
+
+    ``fields`` maps a field name to its type; the text form is cast, so a
+    quoted number still converts.
+    """
+    return df.withColumns({
+        name: F.get_json_object(F.col(column), f"$.{name}").cast(data_type) for name, data_type in fields.items()
+    })

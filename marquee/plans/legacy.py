@@ -16,6 +16,7 @@ from marquee.functions.columns import (
     blank_to_null, decode_legacy_gender, strict_boolean, strict_cast, strict_date,
 )
 from marquee.functions.json import parse_json
+from marquee.operators.sets import union_padded
 
 POPULARITY = "decimal(12,6)"
 RATING = "decimal(4,2)"
@@ -103,7 +104,7 @@ def legacy_code_lists(genres: DataFrame, countries: DataFrame, languages: DataFr
     lang = languages.select(F.lit("languages").alias("list_name"),
                             F.substring(F.lower(text("iso_639_1")), 1, 2).alias("code"),
                             text("english_name").alias("english_name"), text("name").alias("native_name"))
-    return g.unionByName(c).unionByName(lang)
+    return union_padded(g, c, lang)
 
 
 def _company_fields(e: Column) -> list[Column]:

@@ -55,3 +55,8 @@ class Tables:
             "countries": self.country_codes,
             "languages": self.language_codes,
         }
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session catalog (for example a raw table loaded by another job)."""
+    return spark.table(name)

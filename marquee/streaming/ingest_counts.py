@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from marquee import schemas
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def per_movie_day(batch: DataFrame) -> DataFrame:
     """(day, movie_id, rows, failed) of a batch of (movie_id, ingested_at, failed) rows."""
-    return batch.groupBy(F.to_date("ingested_at").alias("day"), "movie_id").agg(
+    return batch.groupBy(utc_day("ingested_at").alias("day"), "movie_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("failed").alias("failed"),
     )

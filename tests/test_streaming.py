@@ -58,3 +58,16 @@ def test_partial_counts_merge_like_one_batch(spark):
     whole = ingest_counts.per_movie_day(flagged(first + second))
     assert counts(ingest_counts.daily_counts(halves)) == counts(ingest_counts.daily_counts(whole)) == [
         (dt.date(2024, 1, 1), 3, 1, 2)]
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    late_evening_utc = dt.datetime(2024, 3, 1, 23, 30)
+    rows = envelopes(spark, [(1, False, late_evening_utc)]).select(
+        "movie_id", "ingested_at", F.col("payload_json").isNull().alias("failed"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        day = ingest_counts.per_movie_day(rows).first()["day"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert day == dt.date(2024, 3, 1)

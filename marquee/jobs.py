@@ -43,8 +43,18 @@ def _movies(t: Tables, fields: list[str]) -> DataFrame:
     return staging.stg_movies(t.raw_details(fields), fields=fields)
 
 
+def _credit_records(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The raw envelope narrowed to credits, and its newest record per movie.
+
+    Credit lists are the wide part of a payload, so much-refetched movies are
+    combined in two steps (``hot_keys``).
+    """
+    raw = t.raw_details(staging.CREDIT_FIELDS)
+    return raw, staging.latest_movie_records(raw, hot=dedup.hot_keys(raw, "movie_id"))
+
+
 def _credits(t: Tables) -> DataFrame:
-    return staging.int_credits(t.raw_details(staging.CREDIT_FIELDS))
+    return staging.int_credits(*_credit_records(t))
 
 
 # Staging and intermediate models.
@@ -54,11 +64,11 @@ def stg_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_cast(Tables(spark, data_dir).raw_details(staging.CREDIT_FIELDS))
+    return staging.stg_cast(*_credit_records(Tables(spark, data_dir)))
 
 
 def stg_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_crew(Tables(spark, data_dir).raw_details(staging.CREDIT_FIELDS))
+    return staging.stg_crew(*_credit_records(Tables(spark, data_dir)))
 
 
 def int_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +324,8 @@ def export_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's newest record with its nested payload fields as JSON text (nulls written)."""
     nested = ["genres", "origin_country", "production_companies", "belongs_to_collection",
               "production_countries", "spoken_languages", "credits"]
-    latest = staging.latest_movie_records(Tables(spark, data_dir).raw_details(nested))
+    raw = Tables(spark, data_dir).raw_details(nested)
+    latest = staging.latest_movie_records(raw, hot=dedup.hot_keys(raw, "movie_id"))
     flat = latest.select("movie_id", *[F.col(f"payload_json.{c}").alias(c) for c in nested])
     return serialize_nested(flat, nested)
 

@@ -14,8 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
+    """Keys holding more than ``share`` of all rows, from the key column alone.
+
+    At most ``1 / share`` keys can pass, so the list is bounded whatever the
+    data size (1,000 keys at the default share) and small enough to inline
+    in a plan.
+    """
+    keys = df.select(key)
+    total = keys.count()
+    if total == 0:
+        return []
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > total * share)
+    return [row[key] for row in counts.select(key).limit(int(1 / share) + 1).collect()]
+
+
 def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Column | None = None,
-                   exact_ties: bool = True) -> DataFrame:
+                   exact_ties: bool = True, hot: list | None = None, fan_in: int = 64) -> DataFrame:
     """The newest ``value`` per ``key``, with the newest ``ts``.
 
     Order: greatest ``ts``; at equal times a non-null value beats a null one
@@ -26,19 +41,32 @@ def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Col
     hashes the whole payload. Pass ``exact_ties=False`` when (key, ts) is
     known to be unique.
 
-    ``value_expr`` may project the value down to the fields a caller needs
-    (nested pruning); it must be null exactly when the value is null.
+    Map-side combining sends at most one row per input split and key to the
+    reducer. For ``hot`` keys (see ``hot_keys``) found in many splits that is
+    still one row per split, so their rows are first combined per group of
+    splits (``fan_in`` groups, spread over reducers) and then once more; all
+    other keys are final after the first step.
+
+    ``value_expr`` may project the value down to the fields a caller needs;
+    it must be null exactly when the value is null.
     """
     raw = F.col(value)
-    parts = [F.col(ts), raw.isNotNull()]
+    parts = [F.col(ts).alias("ts"), raw.isNotNull().alias("present")]
     if exact_ties:
-        parts.append(F.xxhash64(raw))
+        parts.append(F.xxhash64(raw).alias("tie"))
     order = F.struct(*parts)
     kept = raw if value_expr is None else value_expr
-    return df.groupBy(key).agg(
-        F.max_by(kept, order).alias(value),
-        F.max(ts).alias(ts),
-    )
+    best = F.max_by(F.struct(order.alias("o"), kept.alias("v")), order).alias("_best")
+    if not hot:
+        combined = df.groupBy(key).agg(best)
+    else:
+        spread = F.when(F.col(key).isin(hot), F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+        first = df.groupBy(key, spread.alias("_group")).agg(best)
+        cold = first.where(F.col("_group").isNull()).drop("_group")
+        again = first.where(F.col("_group").isNotNull()).groupBy(key).agg(
+            F.max_by(F.col("_best"), F.col("_best.o")).alias("_best"))
+        combined = cold.unionByName(again)
+    return combined.select(key, F.col("_best.v").alias(value), F.col("_best.o.ts").alias(ts))
 
 
 def first_per_key_in_array(array: Column, key_field: str) -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.dedup import hot_keys
 from marquee.plans import build, marts, quality, staging
 from marquee.sources import landing, seeds
 from marquee.sources.tables import read_discovered_ids, read_raw_details
@@ -25,7 +26,8 @@ from marquee.sources.tables import read_discovered_ids, read_raw_details
 def fetch_details(spark: SparkSession, landed_path: str, payload_source: DataFrame, at) -> DataFrame:
     """Envelopes for every landed id from the newest payload per movie; misses are failed lookups."""
     ids = read_discovered_ids(spark, landed_path)
-    payloads = staging.latest_movie_records(payload_source).select("movie_id", "payload_json")
+    hot = hot_keys(payload_source, "movie_id")
+    payloads = staging.latest_movie_records(payload_source, hot=hot).select("movie_id", "payload_json")
     return landing.wrap_envelope(landing.attach_details(ids, payloads), at)
 
 

@@ -34,7 +34,7 @@ CSV_OPTIONS = {
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Only the newest fetched body per list name."""
-    return latest_per_key(responses, "list_name", "fetched_at", "body", exact_ties=True)
+    return latest_per_key(responses, "list_name", "fetched_at", "body")
 
 
 def code_list_entries(responses: DataFrame) -> DataFrame:

@@ -79,3 +79,22 @@ def test_surplus_copies_with_nested_values_and_nulls(spark):
     )
     got = dedup.surplus_copies(raw).select("movie_id", "payload_json").collect()
     assert sorted((r["movie_id"], r["payload_json"] is None) for r in got) == [(1, False), (1, False), (1, True)]
+
+
+def test_hot_keys_are_bounded_and_found_from_counts(spark):
+    rows = [(7, None, ts(1, i % 24)) for i in range(300)] + [(i, None, ts(1)) for i in range(100, 400)]
+    raw = spark.createDataFrame(rows, RAW)
+    assert dedup.hot_keys(raw, "movie_id", share=0.1) == [7]
+    assert len(dedup.hot_keys(raw, "movie_id", share=0.001)) <= 1000
+
+
+def test_two_step_combining_of_hot_keys_gives_the_same_records(spark):
+    rows = [(7, (f"v{i}", i), ts(1 + i % 28, i % 24)) for i in range(400)]
+    rows += [(7, None, ts(28, 23))] + [(8, ("x", 1), ts(2)), (8, ("y", 2), ts(3)), (9, None, ts(1))]
+    raw = spark.createDataFrame(rows, RAW).repartition(11)
+    plain = staging.latest_movie_records(raw).collect()
+    spread = staging.latest_movie_records(raw, hot=[7]).collect()
+    narrowed = staging.latest_movie_records(raw, ["title"], hot=dedup.hot_keys(raw, "movie_id", share=0.1))
+    assert sorted(map(str, plain)) == sorted(map(str, spread))
+    assert {r["movie_id"]: r["ingested_at"] for r in narrowed.collect()} == {r["movie_id"]: r["ingested_at"]
+                                                                             for r in plain}

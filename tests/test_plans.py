@@ -58,7 +58,10 @@ def test_point_lookup_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,83019)]" in text
 
 
-def test_movie_keyed_window_reuses_the_movie_partitioning(spark, sf0001):
-    text = plan(jobs.multi_role_actors(spark, sf0001))
-    # one exchange for the newest-record step, one range exchange for the presentation order
-    assert text.count("Exchange hashpartitioning") == 1
+def test_wide_jobs_spread_hot_movies_and_narrow_jobs_do_not(spark, sf0001):
+    # The much-refetched movie in the tables is a hot key: credit-carrying jobs
+    # combine its copies per group of input splits before the final pick.
+    wide = plan(jobs.stg_cast(spark, sf0001))
+    assert "spark_partition_id" in wide.lower() and wide.count("Exchange hashpartitioning") >= 2
+    narrow = plan(jobs.fct_movies(spark, sf0001))
+    assert "spark_partition_id" not in narrow.lower() and narrow.count("Exchange hashpartitioning") == 1

@@ -11,9 +11,10 @@ values as a DataFrame, and a counting form used by the suite runner:
 * between: one failure per row outside inclusive bounds, nulls passing.
 
 Row-level kinds (not null, between) of one table are fused into a single
-aggregate, so a table is scanned once for all of them. Relationship counts
-aggregate the child keys before the anti join, so a hot key crosses the
-shuffle as one row with its count.
+aggregate, so a table is scanned once for all of them; its unscoped key
+checks share one grouping-sets aggregate. Relationship counts aggregate the
+child keys before the anti join, so a hot key crosses the shuffle as one row
+with its count.
 """
 
 from __future__ import annotations
@@ -148,6 +149,48 @@ def key_failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -> D
     return groups.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def fused_key_failures(df: DataFrame, checks: list[Check], tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Failure counts of a table's unscoped key checks from one grouping-sets aggregate.
+
+    Unique, unique-combination, accepted-values and relationship checks all
+    count rows per key; one aggregate with a grouping set per checked key
+    scans and shuffles the table once for all of them (combined map-side),
+    and each check then reads its own grouping set.
+    """
+    columns: list[str] = []
+    for check in checks:
+        columns += [c for c in check.columns if c not in columns]
+    sets: list[tuple[str, ...]] = []
+    for check in checks:
+        if check.columns not in sets:
+            sets.append(check.columns)
+    grouped = df.groupingSets([list(s) for s in sets], *columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id(*columns).alias("_set")
+    )
+
+    def set_id(key: tuple[str, ...]) -> int:
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in key)
+
+    parts = []
+    for check in checks:
+        rows = grouped.where(F.col("_set") == set_id(check.columns))
+        value = F.col(check.column)
+        if check.kind == UNIQUE:
+            failures = rows.where(value.isNotNull() & (F.col("_n") > 1)).agg(F.count(F.lit(1)).alias("failures"))
+        elif check.kind == UNIQUE_COMBINATION:
+            failures = rows.where(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("failures"))
+        elif check.kind == ACCEPTED_VALUES:
+            failures = rows.where(value.isNotNull() & ~value.isin(list(check.values))).agg(
+                F.count(F.lit(1)).alias("failures"))
+        else:
+            keys = tables[check.to].select(F.col(check.field).alias(check.column)).where(value.isNotNull())
+            failures = (rows.where(value.isNotNull()).select(check.column, "_n")
+                        .join(keys, check.column, "left_anti")
+                        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")))
+        parts.append(failures.select(*_labelled(check, F.col("failures"))))
+    return parts
+
+
 def grade(failures: Column, severity: Column) -> Column:
     """'pass' without failures, else the check's severity ('error' or 'warn')."""
     return F.when(failures == 0, F.lit("pass")).otherwise(severity)
@@ -191,8 +234,11 @@ def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
             fused = df.agg(*[row_failure_expr(c).alias(f"f{i}") for i, c in enumerate(row_checks)])
             rows = F.array(*[F.struct(*_labelled(c, F.col(f"f{i}"))) for i, c in enumerate(row_checks)])
             parts.append(fused.select(F.inline(rows)))
+        fusable = [c for c in table_checks if not c.row_level and c.where is None]
+        if fusable:
+            parts += fused_key_failures(df, fusable, tables)
         for check in table_checks:
-            if not check.row_level:
+            if not check.row_level and check.where is not None:
                 parts.append(key_failures(check, df, tables).select(*_labelled(check, F.col("failures"))))
     report = parts[0]
     for part in parts[1:]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marquee.operators import dedup, profiling
-from marquee.plans import analyses, build, legacy, marts, quality, staging
+from marquee.plans import analyses, build, legacy, marts, publish, quality, refresh, staging
 from marquee.session import shared_folder
 from marquee.sources import landing, seeds, sinks
 from marquee.sources.tables import Tables
@@ -246,9 +246,9 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_role_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast rows of (person, movie) pairs holding two or more roles, most popular first.
 
-    The pair count is a window keyed by movie and person: the credits are
-    already partitioned by movie, so it needs no further shuffle, and one
-    movie's cast is bounded.
+    The pair count is a window keyed by movie and person: one movie's cast is
+    bounded, so no window partition grows with the data, and when the credits
+    are still partitioned by movie the window needs no further shuffle.
     """
     cast = stg_cast(spark, data_dir)
     pair = Window.partitionBy("movie_id", "person_id")
@@ -511,16 +511,13 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, check them, and publish only when no error-severity check fails."""
-    from marquee.plans.publish import gated_publish as publish
-
     t = Tables(spark, data_dir)
-    return publish(spark, t.movie_details_raw, t.code_lists(), output_folder(spark, data_dir, "published"))
+    return publish.gated_publish(spark, t.movie_details_raw, t.code_lists(),
+                                 output_folder(spark, data_dir, "published"))
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land titles, fetch their details, load code lists, build the star and check it."""
-    from marquee.plans.refresh import catalog_refresh as refresh
-
     t = Tables(spark, data_dir)
-    return refresh(spark, t.discover_pages, t.movie_details_raw, t.code_list_responses,
-                   output_folder(spark, data_dir, "catalog"))
+    return refresh.catalog_refresh(spark, t.discover_pages, t.movie_details_raw, t.code_list_responses,
+                                   output_folder(spark, data_dir, "catalog"))

@@ -383,6 +383,17 @@ def films_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.films_by_country(bridge, marts.dim_countries(t.country_codes))
 
 
+def collection_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["belongs_to_collection", "revenue", "vote_average", "release_date"]
+    return analyses.collection_performance(_movies(Tables(spark, data_dir), fields))
+
+
+def films_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analyses.films_by_language(_movies(t, ["original_language", "revenue"]),
+                                      marts.dim_languages(t.language_codes))
+
+
 def drop_minor_cast(spark: SparkSession, data_dir: str, min_popularity: float = 0.5) -> DataFrame:
     return analyses.drop_minor_cast(stg_cast(spark, data_dir), min_popularity)
 

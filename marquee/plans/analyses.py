@@ -207,3 +207,36 @@ def drop_minor_cast(cast: DataFrame, min_popularity: float = 0.5) -> DataFrame:
     return cast.where(F.col("popularity") >= min_popularity).select(
         "credit_id", "movie_id", "person_id", "name", "character", "cast_order", "popularity"
     )
+
+
+def collection_performance(movies: DataFrame) -> DataFrame:
+    """Box office per film collection (franchise): movies, revenue, mean rating and release span.
+
+    A collection's name is the one carried by its most recently ingested
+    movie record (ties: the greater movie id); revenue sums reported values.
+    """
+    member = movies.where(F.col("belongs_to_collection.id").isNotNull()).select(
+        F.col("belongs_to_collection.id").alias("collection_id"),
+        F.col("belongs_to_collection.name").alias("name"),
+        "movie_id", "ingested_at", "revenue", "vote_average", "release_date",
+    )
+    return member.groupBy("collection_id").agg(
+        F.max_by("name", F.struct("ingested_at", "movie_id")).alias("name"),
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("revenue").alias("revenue"),
+        F.avg("vote_average").alias("mean_rating"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+    )
+
+
+def films_by_language(movies: DataFrame, languages: DataFrame) -> DataFrame:
+    """Movies and summed revenue per original language, with the language's name when known."""
+    per_language = (
+        movies.where(F.col("original_language").isNotNull())
+        .groupBy(F.col("original_language").alias("language_code"))
+        .agg(F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("revenue"))
+    )
+    return per_language.join(languages.select("language_code", "english_name"), "language_code", "left").select(
+        "language_code", "english_name", "movies", "revenue"
+    )

@@ -340,6 +340,20 @@ FROM int_movie_countries b LEFT JOIN dim_countries d ON d.country_code = b.origi
 WHERE b.origin_country_code IS NOT NULL
 GROUP BY 1, 2""")
 
+COLLECTION_PERFORMANCE_SQL = _over_models("""
+SELECT belongs_to_collection.id AS collection_id,
+    arg_max(belongs_to_collection.name, (ingested_at, movie_id)) AS name, count(*) AS movies,
+    sum(revenue) AS revenue, avg(vote_average) AS mean_rating, min(release_date) AS first_release,
+    max(release_date) AS last_release
+FROM stg_movies WHERE belongs_to_collection.id IS NOT NULL
+GROUP BY 1""")
+
+FILMS_BY_LANGUAGE_SQL = _over_models("""
+SELECT m.original_language AS language_code, l.english_name, count(*) AS movies, sum(m.revenue) AS revenue
+FROM stg_movies m LEFT JOIN language_codes l ON l.iso_639_1 = m.original_language
+WHERE m.original_language IS NOT NULL
+GROUP BY 1, 2""")
+
 FAILED_FETCHES_SQL = """
 WITH r AS (SELECT *, max(ingested_at) OVER (PARTITION BY movie_id) AS newest FROM movie_details_raw)
 SELECT movie_id, max(ingested_at) AS failed_at,

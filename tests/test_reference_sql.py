@@ -81,6 +81,8 @@ CASES = {
     "legacy_dim_movies": (jobs.legacy_dim_movies, ref.LEGACY_DIM_MOVIES_SQL),
     "legacy_bridge_companies": (jobs.legacy_bridge_companies, ref.LEGACY_BRIDGE_COMPANIES_SQL),
     "legacy_code_lists": (jobs.legacy_code_lists, ref.LEGACY_CODE_LISTS_SQL),
+    "collection_performance": (jobs.collection_performance, ref.COLLECTION_PERFORMANCE_SQL),
+    "films_by_language": (jobs.films_by_language, ref.FILMS_BY_LANGUAGE_SQL),
 }
 
 

@@ -1,0 +1 @@
+"""Readers of landed tables, landing jobs, seed files and sinks."""

@@ -83,11 +83,16 @@ def landed_counts(titles: DataFrame) -> DataFrame:
     )
 
 
-def write_by_year(titles: DataFrame, path: str) -> None:
-    """Write one folder per release_year, replacing only the years that have rows."""
-    (titles.repartition("release_year").write
+def write_by_year(titles: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+    """Write one folder per release_year, replacing only the years that have rows.
+
+    Each task sorts its own rows by year and writes them without a shuffle,
+    so a year holding most titles is still written by many tasks.
+    """
+    (titles.sortWithinPartitions("release_year").write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("release_year")
      .parquet(path))
 

@@ -10,6 +10,7 @@ from marquee.plans import publish
 
 
 def envelope(movie_id, title, credit_ids, at):
+    # A made-up catalog record for the test, shaped like a fetched payload.
     cast = [{"credit_id": c, "id": 100 + i, "name": f"P{i}", "original_name": f"P{i}", "gender": 2,
              "known_for_department": "Acting", "popularity": 1.5, "character": "Hero", "order": i}
             for i, c in enumerate(credit_ids)]

@@ -236,7 +236,9 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.surplus_copies(Tables(spark, data_dir).movie_details_raw).select("movie_id", "ingested_at")
+    raw = Tables(spark, data_dir).movie_details_raw
+    hot = dedup.hot_keys(raw, "movie_id")
+    return dedup.surplus_copies(raw, hot_column="movie_id", hot=hot).select("movie_id", "ingested_at")
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:

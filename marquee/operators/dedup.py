@@ -112,12 +112,25 @@ def duplicate_key_rows(df: DataFrame, keys: list[str], copies: str = "copies") -
     return df.join(counts, on=keys, how="inner")
 
 
-def surplus_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def surplus_copies(df: DataFrame, columns: list[str] | None = None, hot_column: str | None = None,
+                   hot: list | None = None, fan_in: int = 64) -> DataFrame:
     """For rows present k times (all columns equal, nulls equal), k - 1 of them.
 
-    One aggregate over the whole row counts copies; ``explode(sequence)``
-    re-emits the surplus without a second pass.
+    One aggregate over the whole row counts copies (combined map-side);
+    ``explode(sequence)`` re-emits the surplus without a second pass. Rows
+    whose ``hot_column`` value is in ``hot`` are counted in two steps, per
+    group of input splits and then per row, so a record copied into every
+    split does not send one wide copy per split to a single task.
     """
     columns = columns or df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return counted.select(*columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")
+    count = F.count(F.lit(1)).alias("_n")
+    if not hot:
+        counted = df.groupBy(*columns).agg(count)
+    else:
+        spread = F.when(F.col(hot_column).isin(hot), F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+        first = df.groupBy(*columns, spread.alias("_group")).agg(count)
+        cold = first.where(F.col("_group").isNull()).drop("_group")
+        again = first.where(F.col("_group").isNotNull()).groupBy(*columns).agg(F.sum("_n").alias("_n"))
+        counted = cold.unionByName(again)
+    repeated = counted.where(F.col("_n") > 1)
+    return repeated.select(*columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")

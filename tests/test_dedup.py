@@ -98,3 +98,11 @@ def test_two_step_combining_of_hot_keys_gives_the_same_records(spark):
     assert sorted(map(str, plain)) == sorted(map(str, spread))
     assert {r["movie_id"]: r["ingested_at"] for r in narrowed.collect()} == {r["movie_id"]: r["ingested_at"]
                                                                              for r in plain}
+
+
+def test_surplus_copies_counts_hot_rows_in_two_steps(spark):
+    rows = [(1, ("A", 1), ts(1))] * 50 + [(1, ("B", 2), ts(2))] * 2 + [(2, ("C", 3), ts(1))] * 3
+    raw = spark.createDataFrame(rows, RAW).repartition(9)
+    plain = sorted(map(str, dedup.surplus_copies(raw).collect()))
+    spread = sorted(map(str, dedup.surplus_copies(raw, hot_column="movie_id", hot=[1]).collect()))
+    assert plain == spread and len(plain) == 49 + 1 + 2

@@ -42,12 +42,13 @@ def daily_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest_counts(spark: SparkSession, source: str, state_folder: str, files_per_batch: int = 1):
+def start_ingest_counts(spark: SparkSession, source: str, state_folder: str, files_per_batch: int = 100):
     """Start the stream over Parquet envelopes landing in ``source`` (a folder or a glob).
 
     ``state_folder`` holds the checkpoint and the per-batch partial counts;
     reuse it to resume. Only the columns the counts need are read: the id, the
-    time and one payload leaf, which is enough to tell a failed lookup.
+    time and one payload leaf, which is enough to tell a failed lookup. Each
+    micro-batch takes up to ``files_per_batch`` new files.
     """
     state_folder = state_folder.rstrip("/")
     partials_path = f"{state_folder}/partials"
@@ -78,9 +79,9 @@ def read_daily_counts(spark: SparkSession, state_folder: str) -> DataFrame:
     return daily_counts(partials)
 
 
-def run_ingest_counts(spark: SparkSession, source: str, state_folder: str) -> DataFrame:
+def run_ingest_counts(spark: SparkSession, source: str, state_folder: str, files_per_batch: int = 100) -> DataFrame:
     """Process everything available in ``source`` and return the per-day counts."""
-    query = start_ingest_counts(spark, source, state_folder)
+    query = start_ingest_counts(spark, source, state_folder, files_per_batch)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

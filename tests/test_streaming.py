@@ -35,7 +35,7 @@ def test_restart_and_late_rows(spark):
     state = tempfile.mkdtemp(prefix="stream-state-")
     day1, day2 = dt.datetime(2024, 5, 1, 10), dt.datetime(2024, 5, 2, 23, 59)
     land(spark, [(1, False, day1), (1, True, day1), (2, False, day2)], source)
-    first = counts(ingest_counts.run_ingest_counts(spark, source, state))
+    first = counts(ingest_counts.run_ingest_counts(spark, source, state, files_per_batch=1))
     assert first == [(dt.date(2024, 5, 1), 2, 1, 1), (dt.date(2024, 5, 2), 1, 0, 1)]
     # Rerun over the same files: nothing new, nothing counted twice.
     assert counts(ingest_counts.run_ingest_counts(spark, source, state)) == first

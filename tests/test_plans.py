@@ -37,6 +37,14 @@ def test_no_python_evaluation_and_no_cartesian_products(spark, sf0001):
             assert banned not in text, (name, banned)
 
 
+def test_every_window_has_a_partition_key(spark, sf0001):
+    names = JOBS + ["most_popular_movies", "describe_numeric", "budget_trend", "preview_movies"]
+    for name in names:
+        for line in plan(getattr(jobs, name)(spark, sf0001)).splitlines():
+            if line.strip().startswith(("+- Window ", "Window ")) or " Window [" in line:
+                assert ", [], [" not in line, (name, line)
+
+
 def test_newest_record_step_combines_before_the_shuffle(spark, sf0001):
     text = formatted(jobs.stg_movies(spark, sf0001))
     assert "partial_max_by" in text

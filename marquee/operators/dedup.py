@@ -14,19 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
-    """Keys holding more than ``share`` of all rows, from the key column alone.
-
-    At most ``1 / share`` keys can pass, so the list is bounded whatever the
-    data size (1,000 keys at the default share) and small enough to inline
-    in a plan.
+def hot_keys(df: DataFrame, key: str, share: float = 0.001, min_rows: int = 10_000, fan_in: int = 64,
+             max_keys: int = 1000) -> list:
+    """The heaviest keys whose rows are likely spread over many input splits.
+
+    A key is hot when it holds more rows than ``share`` of the table or than
+    ``min_rows``, whichever is smaller, and more than ``fan_in`` (below that,
+    combining in two steps gains nothing). Only the ``max_keys`` heaviest are
+    returned, so the list is bounded whatever the data size and small enough
+    to inline in a plan. Only the key column is read.
     """
     keys = df.select(key)
     total = keys.count()
-    if total == 0:
-        return []
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > total * share)
-    return [row[key] for row in counts.select(key).limit(int(1 / share) + 1).collect()]
+    threshold = max(fan_in, min(total * share, min_rows))
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
+    return [row[key] for row in counts.orderBy(F.col("_n").desc(), key).limit(max_keys).collect()]
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Column | None = None,

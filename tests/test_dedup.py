@@ -82,10 +82,13 @@ def test_surplus_copies_with_nested_values_and_nulls(spark):
 
 
 def test_hot_keys_are_bounded_and_found_from_counts(spark):
-    rows = [(7, None, ts(1, i % 24)) for i in range(300)] + [(i, None, ts(1)) for i in range(100, 400)]
+    rows = [(7, None, ts(1, i % 24)) for i in range(300)] + [(8, None, ts(2))] * 80
+    rows += [(i, None, ts(1)) for i in range(100, 400)]
     raw = spark.createDataFrame(rows, RAW)
-    assert dedup.hot_keys(raw, "movie_id", share=0.1) == [7]
-    assert len(dedup.hot_keys(raw, "movie_id", share=0.001)) <= 1000
+    assert dedup.hot_keys(raw, "movie_id") == [7, 8]
+    assert dedup.hot_keys(raw, "movie_id", max_keys=1) == [7]
+    assert dedup.hot_keys(raw, "movie_id", fan_in=100) == [7]
+    assert dedup.hot_keys(raw, "movie_id", min_rows=100, share=0.5) == [7]
 
 
 def test_two_step_combining_of_hot_keys_gives_the_same_records(spark):
@@ -94,7 +97,7 @@ def test_two_step_combining_of_hot_keys_gives_the_same_records(spark):
     raw = spark.createDataFrame(rows, RAW).repartition(11)
     plain = staging.latest_movie_records(raw).collect()
     spread = staging.latest_movie_records(raw, hot=[7]).collect()
-    narrowed = staging.latest_movie_records(raw, ["title"], hot=dedup.hot_keys(raw, "movie_id", share=0.1))
+    narrowed = staging.latest_movie_records(raw, ["title"], hot=dedup.hot_keys(raw, "movie_id"))
     assert sorted(map(str, plain)) == sorted(map(str, spread))
     assert {r["movie_id"]: r["ingested_at"] for r in narrowed.collect()} == {r["movie_id"]: r["ingested_at"]
                                                                              for r in plain}

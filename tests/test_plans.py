@@ -66,10 +66,10 @@ def test_point_lookup_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,83019)]" in text
 
 
-def test_wide_jobs_spread_hot_movies_and_narrow_jobs_do_not(spark, sf0001):
+def test_wide_jobs_spread_hot_movies_and_narrow_jobs_do_not(spark, sf001, sf0001):
     # The much-refetched movie in the tables is a hot key: credit-carrying jobs
     # combine its copies per group of input splits before the final pick.
-    wide = plan(jobs.stg_cast(spark, sf0001))
+    wide = plan(jobs.stg_cast(spark, sf001))
     assert "spark_partition_id" in wide.lower() and wide.count("Exchange hashpartitioning") >= 2
     narrow = plan(jobs.fct_movies(spark, sf0001))
     assert "spark_partition_id" not in narrow.lower() and narrow.count("Exchange hashpartitioning") == 1

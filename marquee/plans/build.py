@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.operators.checks import run_checks_concurrently
 from marquee.operators.dedup import hot_keys
 from marquee.plans import marts, quality, staging
+from marquee.session import shared_folder
 from marquee.sources import sinks
 
 
@@ -41,7 +42,11 @@ def write_star(raw: DataFrame, code_lists: dict[str, DataFrame], mart_folder: st
     Returns rows written per table.
     """
     newest = staging.latest_movie_records(raw, hot=hot_keys(raw, "movie_id"))
-    latest = newest.checkpoint(eager=True) if reliable else sinks.materialize(newest)
+    if reliable:
+        shared_folder(raw.sparkSession)
+        latest = newest.checkpoint(eager=True)
+    else:
+        latest = sinks.materialize(newest)
     try:
         models = marts.staging_models(raw, latest)
         built = marts.marts_from_models(models, code_lists)

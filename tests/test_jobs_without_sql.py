@@ -120,3 +120,16 @@ def test_catalog_refresh_is_consistent(spark, sf001):
 def test_entry_data_dirs_are_arguments(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     assert jobs.genre_roi(spark, small).columns == ["genre_id", "name", "movies", "revenue", "budget", "roi"]
+
+
+def test_reliable_build_checkpoints_and_writes_the_same_marts(spark, sf001):
+    import tempfile
+
+    from marquee.plans import build
+    from marquee.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plain = build.write_star(t.movie_details_raw, t.code_lists(), tempfile.mkdtemp(prefix="star-"))
+    reliable = build.write_star(t.movie_details_raw, t.code_lists(), tempfile.mkdtemp(prefix="star-"),
+                                reliable=True)
+    assert plain == reliable

@@ -38,9 +38,20 @@ def output_folder(spark: SparkSession, data_dir: str, job: str) -> str:
 PAYLOAD_PRESENCE = ["adult"]
 
 
+# Payload fields that make a carried record wide: long texts and nested lists.
+WIDE_FIELDS = {"credits", "overview", "tagline", "production_companies", "spoken_languages",
+               "production_countries"}
+
+
 def _movies(t: Tables, fields: list[str]) -> DataFrame:
-    """Typed movies carrying only ``fields``, read from storage with a narrowed schema."""
-    return staging.stg_movies(t.raw_details(fields), fields=fields)
+    """Typed movies carrying only ``fields``, read from storage with a narrowed schema.
+
+    When the carried fields are wide, much-refetched movies are combined in
+    two steps (``hot_keys``); narrow numeric projections need not be.
+    """
+    raw = t.raw_details(fields)
+    hot = dedup.hot_keys(raw, "movie_id") if WIDE_FIELDS & set(fields) else None
+    return staging.stg_movies(raw, staging.latest_movie_records(raw, fields, hot=hot), fields=fields)
 
 
 def _credit_records(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -14,8 +14,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
-# runtime broadcast conversion, partition coalescing and skew-join splitting.
+# runtime broadcast conversion, partition coalescing and skew-join splitting,
+# and fair sharing between the jobs a build submits at the same time.
 DEFAULT_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

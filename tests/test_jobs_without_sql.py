@@ -133,3 +133,15 @@ def test_reliable_build_checkpoints_and_writes_the_same_marts(spark, sf001):
     reliable = build.write_star(t.movie_details_raw, t.code_lists(), tempfile.mkdtemp(prefix="star-"),
                                 reliable=True)
     assert plain == reliable
+
+
+def test_profiles_match_pandas_on_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    movies = jobs.stg_movies(spark, odd).toPandas()
+    profile = {r["column_name"]: r["non_null"] for r in jobs.profile_columns(spark, odd).collect()}
+    nulls = {r["column_name"]: r["null_count"] for r in jobs.null_profile(spark, odd).collect()}
+    for column in movies.columns:
+        missing = int(movies[column].isna().sum())
+        assert profile[column] == len(movies) - missing and nulls[column] == missing, column

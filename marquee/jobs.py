@@ -407,6 +407,11 @@ def films_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
                                       marts.dim_languages(t.language_codes))
 
 
+def person_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analyses.person_career_span(_credits(t), _movies(t, ["release_date"]))
+
+
 def drop_minor_cast(spark: SparkSession, data_dir: str, min_popularity: float = 0.5) -> DataFrame:
     return analyses.drop_minor_cast(stg_cast(spark, data_dir), min_popularity)
 

@@ -240,3 +240,31 @@ def films_by_language(movies: DataFrame, languages: DataFrame) -> DataFrame:
     return per_language.join(languages.select("language_code", "english_name"), "language_code", "left").select(
         "language_code", "english_name", "movies", "revenue"
     )
+
+
+def person_career_span(credits: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per person: first and last release year and movie counts over cast and crew credits.
+
+    Movies without a release date are left out; several credits in one movie
+    count once. Aggregated first per (person, movie), then per person, so a
+    prolific person is combined map-side.
+    """
+    dated = movies.where(F.col("release_date").isNotNull()).select(
+        "movie_id", F.year("release_date").cast("int").alias("release_year"))
+    per_pair = (
+        credits.where(F.col("person_id").isNotNull())
+        .join(dated, "movie_id")
+        .groupBy("person_id", "movie_id")
+        .agg(
+            F.max("release_year").alias("release_year"),
+            F.max(F.col("credit_type") == "Cast").alias("cast"),
+            F.max(F.col("credit_type") == "Crew").alias("crew"),
+        )
+    )
+    return per_pair.groupBy("person_id").agg(
+        F.min("release_year").alias("first_year"),
+        F.max("release_year").alias("last_year"),
+        F.count(F.lit(1)).alias("movies"),
+        F.count_if("cast").alias("cast_movies"),
+        F.count_if("crew").alias("crew_movies"),
+    )

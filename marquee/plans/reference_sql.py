@@ -354,6 +354,17 @@ FROM stg_movies m LEFT JOIN language_codes l ON l.iso_639_1 = m.original_languag
 WHERE m.original_language IS NOT NULL
 GROUP BY 1, 2""")
 
+PERSON_CAREER_SPAN_SQL = _over_models("""
+SELECT person_id, min(release_year) AS first_year, max(release_year) AS last_year, count(*) AS movies,
+    count(*) FILTER (WHERE is_cast) AS cast_movies, count(*) FILTER (WHERE is_crew) AS crew_movies
+FROM (
+    SELECT c.person_id, c.movie_id, max(CAST(year(m.release_date) AS INTEGER)) AS release_year,
+        bool_or(c.credit_type = 'Cast') AS is_cast, bool_or(c.credit_type = 'Crew') AS is_crew
+    FROM int_credits c JOIN stg_movies m ON m.movie_id = c.movie_id
+    WHERE c.person_id IS NOT NULL AND m.release_date IS NOT NULL
+    GROUP BY 1, 2)
+GROUP BY person_id""")
+
 FAILED_FETCHES_SQL = """
 WITH r AS (SELECT *, max(ingested_at) OVER (PARTITION BY movie_id) AS newest FROM movie_details_raw)
 SELECT movie_id, max(ingested_at) AS failed_at,

@@ -83,6 +83,7 @@ CASES = {
     "legacy_code_lists": (jobs.legacy_code_lists, ref.LEGACY_CODE_LISTS_SQL),
     "collection_performance": (jobs.collection_performance, ref.COLLECTION_PERFORMANCE_SQL),
     "films_by_language": (jobs.films_by_language, ref.FILMS_BY_LANGUAGE_SQL),
+    "person_career_span": (jobs.person_career_span, ref.PERSON_CAREER_SPAN_SQL),
 }
 
 

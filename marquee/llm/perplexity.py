@@ -125,7 +125,8 @@ def score_texts(
     limit = lambda frame: frame.agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
     trusted = scored.where("_trusted_ AND perplexity IS NOT NULL")
     everywhere = limit(trusted).first()[0]
+    # A row for each language: few enough to send to every executor.
     by_lang = limit(trusted.where(F.col(lang).isNotNull()).groupBy(lang))
-    return scored.join(by_lang, lang, "left").select(
+    return scored.join(F.broadcast(by_lang), lang, "left").select(
         key, lang, "perplexity", F.coalesce("threshold", F.lit(everywhere).cast("double")).alias("threshold"),
     ).withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))

@@ -58,6 +58,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int, trigger: int) ->
 
 def meet(batches):
     """Phrases whose trigger occurs again; ``same``: the whole phrase does too; ``open``: it must be compared with others."""
+    if not (batches := list(batches)):
+        return
     table = pa.Table.from_batches(batches)
     trigger, content = table["trigger"].to_numpy(), table["content"].to_numpy()
     order = np.lexsort((content, trigger))
@@ -149,6 +151,8 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         surroundings, f"{place}, trigger long, same boolean, before binary, after binary").repartition("trigger")
 
     def compare(batches):
+        if not (batches := list(batches)):
+            return
         table = pa.Table.from_batches(batches)
         spot, first, last = (table[c].to_numpy() for c in ("spot", "first", "last"))
         flags = repeated_strings(table["before"].to_pylist(), table["after"].to_pylist(), spot - last, spot - first, length)

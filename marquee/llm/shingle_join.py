@@ -22,10 +22,12 @@ from marquee.llm.tables import flag_members, stored
 from marquee.llm.texts import Hashes, flat, mix, slices, with_gaps, words
 
 WORDS = 5
-#: Frequent shingles that come last in the order; the list has this bound whatever the corpus.
-MOST_FREQUENT = 100_000
-#: A shingle found so often in one slice of texts is a candidate for that list.
-FREQUENT_IN_SLICE = 8
+#: Shingles are counted in so many cells, whatever the corpus; those in crowded cells come last in the order.
+CELLS = 1 << 20
+CELL_PARTS = 64
+#: Rounds of comparing each tile with a few of its items before all that is left is compared.
+ROUNDS = 3
+PIVOTS = 24
 SIGNATURE_WORDS = 8
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -59,16 +61,19 @@ def all_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(values), np.concatenate(owners)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, last: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def cell(value: np.ndarray) -> np.ndarray:
+    return (value >> np.uint64(43)).astype(np.int64)
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Distinct shingles sorted by text and order, their texts, and the number of each text.
 
-    Shingles in ``last`` (sorted) come after all others of their text.
+    Shingles in ``crowded`` cells come after all others of their text.
     """
     value, doc = all_shingles(data, offsets)
     value >>= np.uint64(1)
-    if last is not None and len(last):
-        at = np.minimum(np.searchsorted(last, value), len(last) - 1)
-        value |= (last[at] == value).astype(np.uint64) << np.uint64(63)
+    if crowded is not None:
+        value |= crowded[cell(value)].astype(np.uint64) << np.uint64(63)
     order = np.argsort(value)
     small = np.uint16 if len(offsets) < 1 << 16 else np.int64
     order = order[np.argsort(doc[order].astype(small), kind="stable")]
@@ -109,52 +114,88 @@ def _each_slice(docs: DataFrame, make, schema: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """The most frequent shingles, sorted."""
+def crowded_cells(texts: DataFrame) -> np.ndarray:
+    """For each cell, whether it holds clearly more shingles than most: some of them occur in many texts."""
+    schema = "part int, counts binary"
+
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            data, offsets = flat(batch.column(0))
+            for i, j in slices(offsets):
+                total += np.bincount(cell(all_shingles(data, offsets[i : j + 1])[0] >> np.uint64(1)), minlength=CELLS)
+        yield from packed(enumerate(total.reshape(CELL_PARTS, -1)))
 
-    def count(data, offsets, _):
-        value, n = np.unique(all_shingles(data, offsets)[0] >> np.uint64(1), return_counts=True)
-        often = n >= FREQUENT_IN_SLICE
-        return [value[often].view(np.int64), n[often]]
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int32)
+        yield from packed(sums.items())
 
-    counts = _each_slice(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
-    return np.sort(rows["shingle"].to_numpy().astype(np.uint64))
+    def packed(parts):
+        for part, counts in parts:
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [np.asarray(counts, np.int32).tobytes()]})
 
+    rows = texts.mapInArrow(count, schema).repartition(CELL_PARTS, "part").mapInArrow(add, schema).collect()  # CELLS counts in all
+    total = np.zeros((CELL_PARTS, CELLS // CELL_PARTS), np.int64)
+    for part, counts in rows:
+        total[part] = np.frombuffer(counts, np.int32)
+    usual = np.median(total)
+    return total.ravel() > usual + 4 * np.sqrt(usual) + 8
 
-def meeting_points(texts: DataFrame, last: np.ndarray) -> DataFrame:
-    """shingle, item, size: texts (as set numbers) in the tiles of shingles that several different sets begin with."""
-    shared = texts.sparkSession.sparkContext.broadcast(last)
+
+def meeting_points(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """shingle, item, size, rank: texts (as set numbers) in the tiles of shingles that several different sets begin with."""
+    shared = texts.sparkSession.sparkContext.broadcast(crowded)
 
     def begin(data, offsets, _):
         value, doc, size = shingle_sets(data, offsets, shared.value)
         rank = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
         chosen = rank <= size[doc] // 4
         item = set_numbers(value, doc, size)
-        return [value[chosen].view(np.int64), item[doc[chosen]], size[doc[chosen]].astype(np.int32)]
+        return [value[chosen].view(np.int64), item[doc[chosen]], size[doc[chosen]].astype(np.int32), rank[chosen].astype(np.int32)]
 
     def meet(batches):
+        if not (batches := list(batches)):
+            return
         table = pa.Table.from_batches(batches)
-        shingle, item, size = (table[c].to_numpy() for c in table.column_names)
-        order = np.lexsort((item, shingle))
-        shingle, item, size = shingle[order], item[order], size[order]
+        columns = [table[c].to_numpy() for c in table.column_names]
+        order = np.lexsort((columns[1], columns[0]))
+        shingle, item, *_ = columns = [c[order] for c in columns]
         new = np.ones(len(order), bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (item[1:] != item[:-1])
-        shingle, item, size = shingle[new], item[new], size[new]
+        shingle, item, *_ = columns = [c[new] for c in columns]
         near = np.zeros(len(shingle) + 1, bool)
         near[1:-1] = shingle[1:] == shingle[:-1]
         several = near[1:] | near[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (shingle, item, size)], names=table.column_names)
+        yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in columns], names=table.column_names)
 
-    schema = "shingle long, item long, size int"
+    schema = "shingle long, item long, size int, rank int"
     return _each_slice(texts, begin, schema).repartition("shingle").mapInArrow(meet, schema)
 
 
+def possible_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that can be similar, from the tiles they meet in, given with both sizes and ranks.
+
+    Similar sets share at least 3/7 of their sizes' sum, so they meet at a shingle
+    that comes early enough in both. For pairs that do, the tiles they share are
+    counted; other shared shingles lie behind the first quarter of one of the two.
+    """
+    need = F.ceil(3 * (F.col("a_size") + F.col("b_size")) / 7)
+    early = (F.col("a_rank") <= F.col("a_size") - need) & (F.col("b_rank") <= F.col("b_size") - need)
+    pairs = meetings.where(early).select("a", "b", "a_size", "b_size").distinct()
+    side = lambda name: tiles.select(F.col("item").alias(name), "shingle")
+    counts = pairs.join(side("a"), "a").join(side("b"), ["b", "shingle"]).groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n"))
+    rest = lambda size: F.col(size) - F.floor(F.col(size) / 4) - 1
+    return counts.where(F.col("n") + F.greatest(rest("a_size"), rest("b_size")) >= need).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Those pairs (a, b) of ``items`` whose shingle sets have a Jaccard similarity of at least 0.75."""
     signs = [f"s{k}" for k in range(SIGNATURE_WORDS)]
     side = lambda name, columns: items.select(F.col("item").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-    narrow = pairs.distinct().join(side("a", ["size", *signs]), "a").join(side("b", ["size", *signs]), "b")
+    narrow = pairs.join(side("a", ["size", *signs]), "a").join(side("b", ["size", *signs]), "b")
     differ = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in signs), F.lit(0))
     total = F.col("a_size") + F.col("b_size")
     # overlap <= (total - differ) / 2, and 0.75 of the union needs an overlap of 3/7 of the total.
@@ -185,10 +226,10 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """``key``, n_shingles and component_id, the smallest ``key`` that a document reaches over links.
 
     Documents without words have no shingles and link with nothing. Documents with
-    equal sets are one item in all comparisons. Each item is first compared with
-    one item of every tile it is in; only tiles that still hold several groups are
-    then compared across these groups, so large groups of copies cost one
-    comparison each and no link is lost. ``key`` must be a number; rows without one
+    equal sets are one item in all comparisons. For a few rounds each item is only
+    compared with a few items of each tile it is in, if it meets them often; tiles
+    that still hold several groups are then compared across these groups. Large
+    groups of copies thus cost few comparisons, and no link is lost. ``key`` must be a number; rows without one
     form no groups.
     """
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -198,7 +239,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         return [*columns, set_numbers(value, doc, size), size]
 
     members = stored(_each_slice(docs.select(F.col(key).cast("long").alias("id"), text), describe, "id long, item long, size long"))
-    tiles = stored(meeting_points(texts, frequent_shingles(texts)))
+    tiles = stored(meeting_points(texts, crowded_cells(texts)))
 
     def pack(data, offsets, _):
         value, doc, size = shingle_sets(data, offsets)
@@ -210,19 +251,34 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     one = members.where("size > 0").groupBy("item").agg(F.min("id").alias("id"))
     chosen = one.join(tiles.select("item").distinct(), "item", "left_semi").select("id")
     sources = flag_members(docs.select(F.col(key).alias("id"), text), chosen, "id", "_chosen_").where("_chosen_").select(text)
-    items = stored(_each_slice(sources, pack, schema).dropDuplicates(["item"]))
-
-    first = tiles.groupBy("shingle").agg(F.min("item").alias("a"))
-    links = stored(similar_pairs(tiles.join(first, "shingle").where("a <> item").select("a", F.col("item").alias("b")), items))
-    groups = components(links)
-    placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
-        "shingle", "item", "size", F.coalesce("component", "item").alias("part"))
-    mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
-    open_tiles = stored(placed.join(mixed, "shingle", "left_semi"))
-    other = open_tiles.select("shingle", F.col("item").alias("b"), F.col("size").alias("b_size"), F.col("part").alias("b_part"))
-    across = open_tiles.join(other, "shingle").where("part < b_part AND 4 * size >= 3 * b_size AND 4 * b_size >= 3 * size")
-    more = similar_pairs(across.select(F.col("item").alias("a"), "b"), items)
-    groups = components(links.unionByName(more))
+    items = stored(_each_slice(sources, pack, schema))
+
+    links = tiles.select(F.col("item").alias("a"), F.col("item").alias("b")).limit(0)
+    groups = links.toDF("node", "component")
+
+    def open_tiles() -> DataFrame:
+        """The tiles that hold items of several groups."""
+        placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
+            "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
+        mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
+        return placed.join(mixed, "shingle", "left_semi")
+
+    def compare(with_items: DataFrame, pairs: str = "part <> a_part") -> DataFrame:
+        other = with_items.select("shingle", F.col("item").alias("a"), F.col("size").alias("a_size"),
+                                  F.col("rank").alias("a_rank"), F.col("part").alias("a_part"))
+        meetings = open_tiles().join(other, "shingle").where(pairs)
+        meetings = meetings.select("a", F.col("item").alias("b"), "a_size", F.col("size").alias("b_size"), "a_rank", F.col("rank").alias("b_rank"))
+        return stored(similar_pairs(possible_pairs(meetings, tiles), items))
+
+    for turn in range(ROUNDS):
+        first = F.min(F.struct(F.xxhash64("item", F.lit(turn)), "item", "size", "rank", "part")).alias("first")
+        drawn = F.pmod(F.xxhash64("item", F.lit(-turn)), F.lit(PIVOTS))
+        found = compare(open_tiles().groupBy("shingle", drawn).agg(first).select("shingle", "first.*"))
+        if found.isEmpty():
+            break
+        links = stored(links.unionByName(found))
+        groups = stored(components(links))
+    groups = components(links.unionByName(compare(open_tiles(), "part > a_part")))
 
     parts = members.join(groups, members["item"] == groups["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("part"))

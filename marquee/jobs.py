@@ -13,6 +13,7 @@ step, so only those fields cross its shuffle.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from marquee.streaming import ingest_counts
 from marquee.functions.json import serialize_nested
 from marquee import schemas
 
+log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """``<shared folder>/marquee/<input key>/<job>`` for a job's written output."""
@@ -420,12 +423,17 @@ def drop_minor_cast(spark: SparkSession, data_dir: str, min_popularity: float =
 
 def discover_titles(spark: SparkSession, data_dir: str, start_year: int = 2000, end_year: int = 2025,
                     min_votes: int = 100) -> DataFrame:
-    """Land discovered titles by release year (replacing only years with rows) and return them."""
+    """Land discovered titles by release year (replacing only years with rows) and return those of this call.
+
+    The rows landed per year and in total are logged.
+    """
     pages = Tables(spark, data_dir).discover_pages
     titles = landing.discover_titles(pages, start_year, end_year, min_votes)
     path = output_folder(spark, data_dir, "discovered")
     landing.write_by_year(titles, path)
-    return landing.read_landed_titles(spark, path)
+    counts = {row.release_year: row.rows for row in landing.landed_counts(titles).collect()}  # a row per year and the total
+    log.info("landed titles: %s in total, per year %s", counts.pop(None, 0), dict(sorted(counts.items())))
+    return landing.read_landed_titles(spark, path).where(F.col("release_year").isin(*counts))
 
 
 def landed_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

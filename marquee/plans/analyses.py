@@ -126,7 +126,7 @@ def most_popular_actors(credits: DataFrame, k: int = 10) -> DataFrame:
 
     The person dimension and the has-a-cast-credit test are one aggregation.
     """
-    candidates = people(credits, acts=F.max(F.col("credit_type") == "Cast")).where(F.col("acts"))
+    candidates = people(credits, acts=F.max(F.col("credit_type") == "Cast")).where("acts AND person_id IS NOT NULL")
     order = [F.col("popularity").desc_nulls_last(), F.col("person_id").asc()]
     return _ranked(candidates, order, k).select("rank", "person_id", "name", "popularity")
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+from marquee import jobs
 from marquee import schemas
 from marquee.sources import landing
 
@@ -85,3 +86,10 @@ def test_attach_details_keeps_misses_and_repeats(spark):
     got = landing.wrap_envelope(landing.attach_details(ids, payloads), at).collect()
     assert sorted((r["movie_id"], r["payload_json"] is None, r["ingested_at"]) for r in got) == [
         (1, False, at), (1, False, at), (2, True, at)]
+
+
+def test_a_narrow_call_after_a_wide_one_returns_its_own_years(spark, sf001):
+    wide = jobs.discover_titles(spark, sf001).count()
+    narrow = jobs.discover_titles(spark, sf001, start_year=2015, end_year=2016)
+    years = {row.release_year for row in narrow.select("release_year").distinct().collect()}
+    assert years <= {2015, 2016} and 0 < narrow.count() < wide

@@ -12,6 +12,8 @@ from marquee.llm.texts import BLANK, Hashes, flat, mix, slices, with_gaps, words
 
 #: A span is as many consecutive sentences as it takes to reach so many words.
 LEAST_WORDS = 16
+#: Bytes of text looked at together; four kinds of hashes are held for them.
+SLICE = 1 << 20
 
 
 def sentence_spans(data: np.ndarray, offsets: np.ndarray, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
@@ -60,7 +62,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     def run(batches):
         for batch in batches:
             data, offsets = flat(batch.column(1))
-            for i, j in slices(offsets):
+            for i, j in slices(offsets, SLICE):
                 owner, start, end, a, b = sentence_spans(data, offsets[i : j + 1], least_words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner + i)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),

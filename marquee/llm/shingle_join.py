@@ -25,8 +25,7 @@ WORDS = 5
 #: Shingles are counted in so many cells, whatever the corpus; those in crowded cells come last in the order.
 CELLS = 1 << 20
 CELL_PARTS = 64
-#: Rounds of comparing each tile with a few of its items before all that is left is compared.
-ROUNDS = 3
+#: Each tile is first compared with at most so many of its items.
 PIVOTS = 24
 SIGNATURE_WORDS = 8
 
@@ -226,7 +225,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """``key``, n_shingles and component_id, the smallest ``key`` that a document reaches over links.
 
     Documents without words have no shingles and link with nothing. Documents with
-    equal sets are one item in all comparisons. For a few rounds each item is only
+    equal sets are one item in all comparisons. Each item is first
     compared with a few items of each tile it is in, if it meets them often; tiles
     that still hold several groups are then compared across these groups. Large
     groups of copies thus cost few comparisons, and no link is lost. ``key`` must be a number; rows without one
@@ -253,32 +252,23 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     sources = flag_members(docs.select(F.col(key).alias("id"), text), chosen, "id", "_chosen_").where("_chosen_").select(text)
     items = stored(_each_slice(sources, pack, schema))
 
-    links = tiles.select(F.col("item").alias("a"), F.col("item").alias("b")).limit(0)
-    groups = links.toDF("node", "component")
-
-    def open_tiles() -> DataFrame:
-        """The tiles that hold items of several groups."""
-        placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
-            "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
-        mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
-        return placed.join(mixed, "shingle", "left_semi")
-
-    def compare(with_items: DataFrame, pairs: str = "part <> a_part") -> DataFrame:
-        other = with_items.select("shingle", F.col("item").alias("a"), F.col("size").alias("a_size"),
-                                  F.col("rank").alias("a_rank"), F.col("part").alias("a_part"))
-        meetings = open_tiles().join(other, "shingle").where(pairs)
+    def compare(open_tiles: DataFrame, chosen: DataFrame, different: str) -> DataFrame:
+        other = chosen.select("shingle", F.col("item").alias("a"), F.col("size").alias("a_size"), F.col("rank").alias("a_rank"), F.col("part").alias("a_part"))
+        meetings = open_tiles.join(other, "shingle").where(different)
         meetings = meetings.select("a", F.col("item").alias("b"), "a_size", F.col("size").alias("b_size"), "a_rank", F.col("rank").alias("b_rank"))
         return stored(similar_pairs(possible_pairs(meetings, tiles), items))
 
-    for turn in range(ROUNDS):
-        first = F.min(F.struct(F.xxhash64("item", F.lit(turn)), "item", "size", "rank", "part")).alias("first")
-        drawn = F.pmod(F.xxhash64("item", F.lit(-turn)), F.lit(PIVOTS))
-        found = compare(open_tiles().groupBy("shingle", drawn).agg(first).select("shingle", "first.*"))
-        if found.isEmpty():
-            break
-        links = stored(links.unionByName(found))
-        groups = stored(components(links))
-    groups = components(links.unionByName(compare(open_tiles(), "part > a_part")))
+    alone = tiles.withColumn("part", F.col("item"))
+    first = F.min(F.struct(F.xxhash64("item", F.lit(0)), "item", "size", "rank", "part")).alias("first")
+    pivots = alone.groupBy("shingle", F.pmod(F.xxhash64("item"), F.lit(PIVOTS))).agg(first).select("shingle", "first.*")
+    links = compare(alone, pivots, "part <> a_part")
+
+    groups = components(links)
+    placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
+        "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
+    mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
+    left = stored(placed.join(mixed, "shingle", "left_semi"))
+    groups = components(links.unionByName(compare(left, left, "part > a_part")))
 
     parts = members.join(groups, members["item"] == groups["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("part"))

@@ -184,10 +184,11 @@ def possible_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
     need = F.ceil(3 * (F.col("a_size") + F.col("b_size")) / 7)
     early = (F.col("a_rank") <= F.col("a_size") - need) & (F.col("b_rank") <= F.col("b_size") - need)
     pairs = meetings.where(early).select("a", "b", "a_size", "b_size").distinct()
-    side = lambda name: tiles.select(F.col("item").alias(name), "shingle")
-    counts = pairs.join(side("a"), "a").join(side("b"), ["b", "shingle"]).groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n"))
+    own = tiles.groupBy("item").agg(F.collect_list("shingle").alias("own"))  # at most a quarter of a text's shingles
+    side = lambda name: own.select(F.col("item").alias(name), F.col("own").alias(f"{name}_own"))
+    shared = F.size(F.array_intersect("a_own", "b_own"))
     rest = lambda size: F.col(size) - F.floor(F.col(size) / 4) - 1
-    return counts.where(F.col("n") + F.greatest(rest("a_size"), rest("b_size")) >= need).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared + F.greatest(rest("a_size"), rest("b_size")) >= need).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:

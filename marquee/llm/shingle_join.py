@@ -3,10 +3,11 @@
 Two texts of Jaccard similarity 0.75 or more share a shingle among the first
 quarter of their shingles in any common order, so only texts that meet at such a
 shingle are compared. The order puts frequent shingles last, which keeps lines
-that many texts share from bringing those texts together. Pairs meet in tiles of
-texts that share a shingle and are of comparable size. There, the bits in which
-two 512-bit signatures differ bound the overlap from above; what passes is
-counted exactly on the sorted shingle arrays.
+that many texts share from bringing those texts together. Each text is first compared
+with one other that it meets often. What this leaves apart meets in tiles of texts
+that share a shingle and are of comparable size. There, the bits in which two
+512-bit signatures differ bound the overlap from above; what passes is counted
+exactly on the sorted shingle arrays.
 """
 
 from __future__ import annotations
@@ -14,20 +15,21 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.tables import flag_members, stored
+from marquee.llm.tables import flag_members, written
 from marquee.llm.texts import Hashes, flat, mix, slices, with_gaps, words
 
 WORDS = 5
 #: Shingles are counted in so many cells, whatever the corpus; those in crowded cells come last in the order.
 CELLS = 1 << 20
 CELL_PARTS = 64
-#: Each tile is first compared with at most so many of its items.
-PIVOTS = 24
+#: So many times items are compared with one item each before whole tiles are.
+PIVOT_ROUNDS = 2
 SIGNATURE_WORDS = 8
+SIGNS = [f"s{k}" for k in range(SIGNATURE_WORDS)]
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -174,31 +176,52 @@ def meeting_points(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
     return _each_slice(texts, begin, schema).repartition("shingle").mapInArrow(meet, schema)
 
 
-def possible_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Those pairs (a, b) that can be similar, from the tiles they meet in, given with both sizes and ranks.
+def pivot_pairs(tiles: DataFrame, seed: int) -> DataFrame:
+    """a, b: for each item the one item of another part that it meets most often as the first of a tile."""
+    order = F.xxhash64("item", F.lit(seed))
+    first = written(tiles.groupBy("shingle").agg(F.min(F.struct(order, "item", "part")).alias("first")).select(
+        "shingle", F.col("first.item").alias("b"), F.col("first.part").alias("b_part")))
+    met = tiles.join(first, "shingle").where("part <> b_part").groupBy(F.col("item").alias("a"), "b").agg(F.count("*").alias("n"))
+    return met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
 
-    Similar sets share at least 3/7 of their sizes' sum, so they meet at a shingle
-    that comes early enough in both. For pairs that do, the tiles they share are
-    counted; other shared shingles lie behind the first quarter of one of the two.
+
+def tile_pairs(tiles: DataFrame, signs: DataFrame) -> DataFrame:
+    """a, b: items of different parts that can be similar, by their ranks in a common tile and their signatures.
+
+    Tiles are cut into bands of sizes that differ by a factor of up to 4/3, so
+    the larger of two similar sets is in the same band as the smaller or the next one.
+    Their first common shingle comes early enough in both to leave 3/7 of their sizes' sum.
     """
-    need = F.ceil(3 * (F.col("a_size") + F.col("b_size")) / 7)
-    early = (F.col("a_rank") <= F.col("a_size") - need) & (F.col("b_rank") <= F.col("b_size") - need)
-    pairs = meetings.where(early).select("a", "b", "a_size", "b_size").distinct()
-    side = lambda name: tiles.select(F.col("item").alias(name), "shingle")
-    counts = pairs.join(side("a"), "a").join(side("b"), ["b", "shingle"]).groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n"))
-    rest = lambda size: F.col(size) - F.floor(F.col(size) / 4) - 1
-    return counts.where(F.col("n") + F.greatest(rest("a_size"), rest("b_size")) >= need).select("a", "b")
+    rows = written(tiles.join(signs.drop("size"), "item").withColumn("band", F.floor(F.log("size") / F.log(F.lit(4 / 3)))))
+    side = lambda frame, name: frame.select("shingle", "band", *[F.col(c).alias(f"{name}_{c}") for c in ("item", "part", "size", "rank", *SIGNS)])
+    # A size on the edge of a band may be rounded into either, hence the band on each side.
+    small = rows.where("7 * rank <= size").withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1, F.col("band") + 2)))
+    total = F.col("a_size") + F.col("b_size")
+    possible = (
+        (F.col("a_part") != F.col("b_part"))
+        & ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_item") < F.col("b_item"))))
+        & (7 * F.col("a_rank") <= 7 * F.col("a_size") - 3 * total)
+        & (7 * F.col("b_rank") <= 7 * F.col("b_size") - 3 * total)
+        & may_overlap(total)
+    )
+    pairs = side(small, "a").join(side(rows, "b"), ["shingle", "band"]).where(possible)
+    return pairs.select(F.col("a_item").alias("a"), F.col("b_item").alias("b")).distinct()
+
+
+def may_overlap(total: Column) -> Column:
+    """Whether the signatures of a and b allow an overlap of 3/7 of the ``total`` of both sizes.
+
+    Every differing bit stands for a shingle that only one set has: overlap <= (total - differ) / 2.
+    """
+    differ = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SIGNS), F.lit(0))
+    return 7 * (total - differ) >= 6 * total
 
 
 def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Those pairs (a, b) of ``items`` whose shingle sets have a Jaccard similarity of at least 0.75."""
-    signs = [f"s{k}" for k in range(SIGNATURE_WORDS)]
     side = lambda name, columns: items.select(F.col("item").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-    narrow = pairs.join(side("a", ["size", *signs]), "a").join(side("b", ["size", *signs]), "b")
-    differ = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in signs), F.lit(0))
-    total = F.col("a_size") + F.col("b_size")
-    # overlap <= (total - differ) / 2, and 0.75 of the union needs an overlap of 3/7 of the total.
-    possible = narrow.where(7 * (total - differ) >= 6 * total).select("a", "b")
+    narrow = pairs.join(side("a", ["size", *SIGNS]), "a").join(side("b", ["size", *SIGNS]), "b")
+    possible = narrow.where(may_overlap(F.col("a_size") + F.col("b_size"))).select("a", "b")
     whole = possible.join(side("a", ["packed"]), "a").join(side("b", ["packed"]), "b")
 
     def verify(batches):
@@ -225,50 +248,47 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """``key``, n_shingles and component_id, the smallest ``key`` that a document reaches over links.
 
     Documents without words have no shingles and link with nothing. Documents with
-    equal sets are one item in all comparisons. Each item is first
-    compared with a few items of each tile it is in, if it meets them often; tiles
-    that still hold several groups are then compared across these groups. Large
+    equal sets are one item in all comparisons. Each item is first compared with
+    the item it meets most often at the head of its tiles, which joins most groups of near
+    copies; then tiles that still hold several groups are compared across these groups. Large
     groups of copies thus cost few comparisons, and no link is lost. ``key`` must be a number; rows without one
     form no groups.
     """
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def describe(data, offsets, columns):
         value, doc, size = shingle_sets(data, offsets)
         return [*columns, set_numbers(value, doc, size), size]
 
-    members = stored(_each_slice(docs.select(F.col(key).cast("long").alias("id"), text), describe, "id long, item long, size long"))
-    tiles = stored(meeting_points(texts, crowded_cells(texts)))
-
     def pack(data, offsets, _):
         value, doc, size = shingle_sets(data, offsets)
         press = zstandard.ZstdCompressor(3).compress
         packed = [press(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
         return [set_numbers(value, doc, size), size, *signatures(value, doc, len(size)).T.copy(), pa.array(packed, pa.binary())]
 
-    schema = ", ".join(["item long, size long", *[f"s{k} long" for k in range(SIGNATURE_WORDS)], "packed binary"])
-    one = members.where("size > 0").groupBy("item").agg(F.min("id").alias("id"))
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return flag_members(docs.select(F.col(key).alias("id"), text), ids, "id", "_chosen_").where("_chosen_").select(text)
+
+    members = written(_each_slice(docs.select(F.col(key).cast("long").alias("id"), text), describe, "id long, item long, size long"))
+    one = written(members.where("size > 0").groupBy("item").agg(F.min("id").alias("id")))
+    texts = texts_of(one.select("id"))
+    tiles = written(meeting_points(texts, crowded_cells(texts)))
+
+    schema = ", ".join(["item long, size long", *[f"{s} long" for s in SIGNS], "packed binary"])
     chosen = one.join(tiles.select("item").distinct(), "item", "left_semi").select("id")
-    sources = flag_members(docs.select(F.col(key).alias("id"), text), chosen, "id", "_chosen_").where("_chosen_").select(text)
-    items = stored(_each_slice(sources, pack, schema))
-
-    def compare(open_tiles: DataFrame, chosen: DataFrame, different: str) -> DataFrame:
-        other = chosen.select("shingle", F.col("item").alias("a"), F.col("size").alias("a_size"), F.col("rank").alias("a_rank"), F.col("part").alias("a_part"))
-        meetings = open_tiles.join(other, "shingle").where(different)
-        meetings = meetings.select("a", F.col("item").alias("b"), "a_size", F.col("size").alias("b_size"), "a_rank", F.col("rank").alias("b_rank"))
-        return stored(similar_pairs(possible_pairs(meetings, tiles), items))
-
-    alone = tiles.withColumn("part", F.col("item"))
-    first = F.min(F.struct(F.xxhash64("item", F.lit(0)), "item", "size", "rank", "part")).alias("first")
-    pivots = alone.groupBy("shingle", F.pmod(F.xxhash64("item"), F.lit(PIVOTS))).agg(first).select("shingle", "first.*")
-    links = compare(alone, pivots, "part <> a_part")
-
-    groups = components(links)
-    placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
-        "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
-    mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
-    left = stored(placed.join(mixed, "shingle", "left_semi"))
-    groups = components(links.unionByName(compare(left, left, "part > a_part")))
+    items = written(_each_slice(texts_of(chosen), pack, schema).dropDuplicates(["item"]))
+
+    links, open_tiles = None, tiles.withColumn("part", F.col("item"))
+    for seed in range(PIVOT_ROUNDS + 1):
+        last = seed == PIVOT_ROUNDS
+        pairs = tile_pairs(open_tiles, items.drop("packed")) if last else pivot_pairs(open_tiles, seed)
+        found = similar_pairs(pairs, items)
+        links = written(found if links is None else links.unionByName(found))
+        groups = components(links)
+        if not last:
+            placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
+                "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
+            mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
+            open_tiles = written(placed.join(mixed, "shingle", "left_semi"))
 
     parts = members.join(groups, members["item"] == groups["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("part"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """The frame written once as a compressed table in the shared folder, and read from there."""
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def flag_members(docs: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
     """``docs`` with a boolean column ``name``: whether its ``key`` is in the one column of ``ids``."""
     ids = ids.toDF(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))

@@ -23,6 +23,8 @@ from marquee.llm.tables import flag_members, written
 from marquee.llm.texts import Hashes, flat, mix, slices, with_gaps, words
 
 WORDS = 5
+#: Bytes of text looked at together; several arrays of 8 bytes for each are held.
+SLICE = 1 << 20
 #: Shingles are counted in so many cells, whatever the corpus; those in crowded cells come last in the order.
 CELLS = 1 << 20
 CELL_PARTS = 64
@@ -107,7 +109,7 @@ def _each_slice(docs: DataFrame, make, schema: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             data, offsets = flat(batch.column(batch.num_columns - 1))
-            for i, j in slices(offsets):
+            for i, j in slices(offsets, SLICE):
                 columns = make(data, offsets[i : j + 1], [c.slice(i, j - i) for c in batch.columns[:-1]])
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
                                                  names=[f.split()[0] for f in schema.split(",")])
@@ -123,7 +125,7 @@ def crowded_cells(texts: DataFrame) -> np.ndarray:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             data, offsets = flat(batch.column(0))
-            for i, j in slices(offsets):
+            for i, j in slices(offsets, SLICE):
                 total += np.bincount(cell(all_shingles(data, offsets[i : j + 1])[0] >> np.uint64(1)), minlength=CELLS)
         yield from packed(enumerate(total.reshape(CELL_PARTS, -1)))
 
@@ -227,8 +229,9 @@ def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     def verify(batches):
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            lengths = [sum(map(zstandard.frame_content_size, pair)) for pair in zip(batch["a_packed"].to_pylist(), batch["b_packed"].to_pylist())]
+            for i, j in slices(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), SLICE):
+                part = batch.slice(i, j - i)
                 found = []
                 for column in ("a_packed", "b_packed"):
                     data, offsets = flat(pa.array([unpack(x) for x in part[column].to_pylist()], pa.large_binary()))

@@ -245,7 +245,7 @@ def repeat_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = dedup.duplicate_key_rows(_raw_rows(Tables(spark, data_dir)), ["movie_id"])
+    rows = dedup.duplicate_key_rows(_raw_rows(Tables(spark, data_dir)), ["movie_id"], ["ingested_at"])
     return rows.select("movie_id", "ingested_at", "failed", "copies")
 
 
@@ -312,7 +312,7 @@ def preview_movies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """
     raw = Tables(spark, data_dir).raw_details(["title", "release_date"])
     first_ids = raw.select("movie_id").distinct().orderBy("movie_id").limit(n)
-    picked = raw.join(F.broadcast(first_ids), "movie_id", "left_semi")
+    picked = raw.join(first_ids, "movie_id", "left_semi")
     movies = staging.stg_movies(picked, fields=["title", "release_date"])
     return movies.orderBy("movie_id").limit(n).select("movie_id", "title", "release_date")
 

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of one key are spread over so many join keys.
+SALTS = 32
+
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.001, min_rows: int = 10_000, fan_in: int = 64,
              max_keys: int = 1000) -> list:
@@ -83,11 +86,6 @@ def first_per_key_in_array(array: Column, key_field: str) -> Column:
     )
 
 
-def min_by_key(df: DataFrame, keys: list[str], value: Column, order: list[Column], alias: str) -> DataFrame:
-    """Per group, the ``value`` of the row with the smallest ``order`` struct (mergeable)."""
-    return df.groupBy(*keys).agg(F.min_by(value, F.struct(*order)).alias(alias))
-
-
 def repeat_occurrences(df: DataFrame, key: str, ts: str, columns: list[str]) -> DataFrame:
     """Every row of a key after its first by ``ts``: a key with k rows gives k - 1.
 
@@ -104,14 +102,17 @@ def repeat_occurrences(df: DataFrame, key: str, ts: str, columns: list[str]) ->
     return rows.exceptAll(first)
 
 
-def duplicate_key_rows(df: DataFrame, keys: list[str], copies: str = "copies") -> DataFrame:
+def duplicate_key_rows(df: DataFrame, keys: list[str], spread_by: list[str], copies: str = "copies") -> DataFrame:
     """All rows whose key occurs at least twice, with the number of rows of that key.
 
-    Counts come from a map-side combined aggregate and are joined back; a hot
-    key on the row side is split by adaptive skew-join handling.
+    Counts come from a map-side combined aggregate. Rows are joined to them on the
+    key and a salt made from ``spread_by``, columns that differ between the rows of
+    a key, so those of a hot key go to many tasks; each count is repeated per salt.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) >= 2)
-    return df.join(counts, on=keys, how="inner")
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    per_salt = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(per_salt, on=[*keys, "_salt"], how="inner").drop("_salt")
 
 
 def surplus_copies(df: DataFrame, columns: list[str] | None = None, hot_column: str | None = None,

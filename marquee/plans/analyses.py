@@ -115,8 +115,8 @@ def top_grossing_studios(bridge_companies: DataFrame, movies: DataFrame, compani
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("company_id").asc()]
     top = _ranked(per_company, order, k)
-    names = companies.join(F.broadcast(top.select("company_id")), "company_id", "left_semi")
-    return top.join(F.broadcast(names.select("company_id", "company_name")), "company_id", "left").select(
+    names = companies.join(top.select("company_id"), "company_id", "left_semi")
+    return top.join(names.select("company_id", "company_name"), "company_id", "left").select(
         "rank", "company_id", "company_name", "movies", "revenue"
     )
 

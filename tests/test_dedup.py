@@ -67,9 +67,23 @@ def test_repeat_occurrences_gives_k_minus_one_rows(spark):
     assert got == [(1, ts(2)), (1, ts(3)), (3, ts(1))]
 
 
+def test_duplicate_key_rows_spreads_a_hot_key(spark):
+    rows = spark.range(2000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = dedup.duplicate_key_rows(rows, ["k"], ["v"]).withColumn("task", F.spark_partition_id())
+        per_task = [r["count"] for r in got.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(per_task) == 2000
+    assert len(per_task) > 2 and max(per_task) < 1500
+
+
 def test_duplicate_key_rows_counts_copies(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k BIGINT, v STRING")
-    got = sorted((r["k"], r["v"], r["copies"]) for r in dedup.duplicate_key_rows(rows, ["k"]).collect())
+    got = sorted((r["k"], r["v"], r["copies"]) for r in dedup.duplicate_key_rows(rows, ["k"], ["v"]).collect())
     assert got == [(1, "a", 2), (1, "b", 2)]
 
 

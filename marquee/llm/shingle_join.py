@@ -30,6 +30,8 @@ CELLS = 1 << 20
 CELL_PARTS = 64
 #: So many times items are compared with one item each before whole tiles are.
 PIVOT_ROUNDS = 2
+#: Groups need not be complete before the last comparison; so many rounds find most of them.
+GROUP_ROUNDS = 2
 SIGNATURE_WORDS = 8
 SIGNS = [f"s{k}" for k in range(SIGNATURE_WORDS)]
 
@@ -178,13 +180,22 @@ def meeting_points(texts: DataFrame, crowded: np.ndarray) -> DataFrame:
     return _each_slice(texts, begin, schema).repartition("shingle").mapInArrow(meet, schema)
 
 
+def early_enough() -> Column:
+    """Whether a and b can be similar if no shingle before their ranks in this tile is common: 3/7 of their sizes' sum must follow."""
+    total = F.col("a_size") + F.col("b_size")
+    return (7 * F.col("a_rank") <= 7 * F.col("a_size") - 3 * total) & (7 * F.col("b_rank") <= 7 * F.col("b_size") - 3 * total)
+
+
 def pivot_pairs(tiles: DataFrame, seed: int) -> DataFrame:
     """a, b: for each item the one item of another part that it meets most often as the first of a tile."""
     order = F.xxhash64("item", F.lit(seed))
-    first = written(tiles.groupBy("shingle").agg(F.min(F.struct(order, "item", "part")).alias("first")).select(
-        "shingle", F.col("first.item").alias("b"), F.col("first.part").alias("b_part")))
-    met = tiles.join(first, "shingle").where("part <> b_part").groupBy(F.col("item").alias("a"), "b").agg(F.count("*").alias("n"))
-    return met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+    columns = ("item", "part", "size", "rank")
+    first = written(tiles.groupBy("shingle").agg(F.min(F.struct(order, *columns)).alias("first")).select(
+        "shingle", *[F.col(f"first.{c}").alias(f"b_{c}") for c in columns]))
+    others = tiles.select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
+    met = others.join(first, "shingle").where((F.col("a_part") != F.col("b_part")) & early_enough())
+    counts = met.groupBy(F.col("a_item").alias("a"), F.col("b_item").alias("b")).agg(F.count("*").alias("n"))
+    return counts.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
 
 
 def tile_pairs(tiles: DataFrame, signs: DataFrame) -> DataFrame:
@@ -202,8 +213,7 @@ def tile_pairs(tiles: DataFrame, signs: DataFrame) -> DataFrame:
     possible = (
         (F.col("a_part") != F.col("b_part"))
         & ((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_item") < F.col("b_item"))))
-        & (7 * F.col("a_rank") <= 7 * F.col("a_size") - 3 * total)
-        & (7 * F.col("b_rank") <= 7 * F.col("b_size") - 3 * total)
+        & early_enough()
         & may_overlap(total)
     )
     pairs = side(small, "a").join(side(rows, "b"), ["shingle", "band"]).where(possible)
@@ -286,7 +296,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         pairs = tile_pairs(open_tiles, items.drop("packed")) if last else pivot_pairs(open_tiles, seed)
         found = similar_pairs(pairs, items)
         links = written(found if links is None else links.unionByName(found))
-        groups = components(links)
+        groups = components(links, None if last else GROUP_ROUNDS)
         if not last:
             placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
                 "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))

@@ -41,30 +41,20 @@ def output_folder(spark: SparkSession, data_dir: str, job: str) -> str:
 PAYLOAD_PRESENCE = ["adult"]
 
 
-# Payload fields that make a carried record wide: long texts and nested lists.
-WIDE_FIELDS = {"credits", "overview", "tagline", "production_companies", "spoken_languages",
-               "production_countries"}
+def _newest(t: Tables, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The raw envelope narrowed to ``fields`` and what settles ties, and its newest record per movie."""
+    raw = t.raw_details(list(dict.fromkeys([*fields, *staging.TIE_FIELDS])))
+    return raw, staging.latest_movie_records(raw, fields)
 
 
 def _movies(t: Tables, fields: list[str]) -> DataFrame:
-    """Typed movies carrying only ``fields``, read from storage with a narrowed schema.
-
-    When the carried fields are wide, much-refetched movies are combined in
-    two steps (``hot_keys``); narrow numeric projections need not be.
-    """
-    raw = t.raw_details(fields)
-    hot = dedup.hot_keys(raw, "movie_id") if WIDE_FIELDS & set(fields) else None
-    return staging.stg_movies(raw, staging.latest_movie_records(raw, fields, hot=hot), fields=fields)
+    """Typed movies carrying only ``fields``, read from storage with a narrowed schema."""
+    return staging.stg_movies(*_newest(t, fields), fields=fields)
 
 
 def _credit_records(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """The raw envelope narrowed to credits, and its newest record per movie.
-
-    Credit lists are the wide part of a payload, so much-refetched movies are
-    combined in two steps (``hot_keys``).
-    """
-    raw = t.raw_details(staging.CREDIT_FIELDS)
-    return raw, staging.latest_movie_records(raw, hot=dedup.hot_keys(raw, "movie_id"))
+    """The raw envelope narrowed to credits, and its newest record per movie."""
+    return _newest(t, staging.CREDIT_FIELDS)
 
 
 def _credits(t: Tables) -> DataFrame:
@@ -251,8 +241,7 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Tables(spark, data_dir).movie_details_raw
-    hot = dedup.hot_keys(raw, "movie_id")
-    return dedup.surplus_copies(raw, hot_column="movie_id", hot=hot).select("movie_id", "ingested_at")
+    return dedup.surplus_copies(raw, ["movie_id", "ingested_at"]).select("movie_id", "ingested_at")
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,8 +329,7 @@ def export_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's newest record with its nested payload fields as JSON text (nulls written)."""
     nested = ["genres", "origin_country", "production_companies", "belongs_to_collection",
               "production_countries", "spoken_languages", "credits"]
-    raw = Tables(spark, data_dir).raw_details(nested)
-    latest = staging.latest_movie_records(raw, hot=dedup.hot_keys(raw, "movie_id"))
+    _, latest = _newest(Tables(spark, data_dir), nested)
     flat = latest.select("movie_id", *[F.col(f"payload_json.{c}").alias(c) for c in nested])
     return serialize_nested(flat, nested)
 

@@ -2,14 +2,18 @@
 
 A key may hold a large share of all rows (one movie refetched again and
 again, one prolific performer), so every "one row per key" pick is written
-as a mergeable aggregate (``max_by``/``min_by`` over a struct sort key), not
+as a mergeable aggregate (a maximum or minimum of a struct sort key), not
 as ``row_number`` over a window. The aggregate is combined map-side before the
 shuffle, so a hot key sends at most one row per input partition across the
-network and never lands whole in one task.
+network and never lands whole in one task. Wide columns stay out of it: they are
+read only for the rows that narrow columns have picked.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,61 +21,40 @@ from pyspark.sql import functions as F
 SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001, min_rows: int = 10_000, fan_in: int = 64,
-             max_keys: int = 1000) -> list:
-    """The heaviest keys whose rows are likely spread over many input splits.
-
-    A key is hot when it holds more rows than ``share`` of the table or than
-    ``min_rows``, whichever is smaller, and more than ``fan_in`` (below that,
-    combining in two steps gains nothing). Only the ``max_keys`` heaviest are
-    returned, so the list is bounded whatever the data size and small enough
-    to inline in a plan. Only the key column is read.
-    """
-    keys = df.select(key)
-    total = keys.count()
-    threshold = max(fan_in, min(total * share, min_rows))
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
-    return [row[key] for row in counts.orderBy(F.col("_n").desc(), key).limit(max_keys).collect()]
+def matching(df: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose values in all columns of ``chosen`` are a row there, nulls being equal."""
+    renamed = chosen.toDF(*[f"_chosen_{c}" for c in chosen.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_chosen_{c}")) for c in chosen.columns]
+    return df.join(renamed, reduce(and_, same), "left_semi")
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Column | None = None,
-                   exact_ties: bool = True, hot: list | None = None, fan_in: int = 64) -> DataFrame:
+                   tie: Column | None = None) -> DataFrame:
     """The newest ``value`` per ``key``, with the newest ``ts``.
 
     Order: greatest ``ts``; at equal times a non-null value beats a null one
-    (a failed lookup at the same instant does not hide a success); remaining
-    ties go to the greatest hash of the value as read, so the pick is
-    repeatable and does not depend on row order or partitioning. Jobs that
-    read a narrowed payload hash only what they read; a full build reads and
-    hashes the whole payload. Pass ``exact_ties=False`` when (key, ts) is
-    known to be unique.
-
-    Map-side combining sends at most one row per input split and key to the
-    reducer. For ``hot`` keys (see ``hot_keys``) found in many splits that is
-    still one row per split, so their rows are first combined per group of
-    splits (``fan_in`` groups, spread over reducers) and then once more; all
-    other keys are final after the first step.
+    (a failed lookup at the same instant does not hide a success); then the
+    greatest ``tie``, by default a hash of the value; then the greatest hash of
+    what is returned. The pick is repeatable and does not depend on row order or
+    partitioning.
+
+    The winning (ts, presence, tie) comes from an aggregate without the value, so
+    with a ``tie`` over a few small fields that scan is narrow. The value is then read once,
+    for the winners only. That join is on the time too, which spreads the rows of
+    a key that was fetched again and again.
 
     ``value_expr`` may project the value down to the fields a caller needs;
     it must be null exactly when the value is null.
     """
     raw = F.col(value)
-    parts = [F.col(ts).alias("ts"), raw.isNotNull().alias("present")]
-    if exact_ties:
-        parts.append(F.xxhash64(raw).alias("tie"))
-    order = F.struct(*parts)
-    kept = raw if value_expr is None else value_expr
-    best = F.max_by(F.struct(order.alias("o"), kept.alias("v")), order).alias("_best")
-    if not hot:
-        combined = df.groupBy(key).agg(best)
-    else:
-        spread = F.when(F.col(key).isin(hot), F.pmod(F.spark_partition_id(), F.lit(fan_in)))
-        first = df.groupBy(key, spread.alias("_group")).agg(best)
-        cold = first.where(F.col("_group").isNull()).drop("_group")
-        again = first.where(F.col("_group").isNotNull()).groupBy(key).agg(
-            F.max_by(F.col("_best"), F.col("_best.o")).alias("_best"))
-        combined = cold.unionByName(again)
-    return combined.select(key, F.col("_best.v").alias(value), F.col("_best.o.ts").alias(ts))
+    rows = df.select(
+        key, ts, raw.isNotNull().alias("_present"), (F.xxhash64(raw) if tie is None else tie).alias("_tie"),
+        (raw if value_expr is None else value_expr).alias("_value"),
+    )
+    newest = rows.groupBy(key).agg(F.max(F.struct(ts, "_present", "_tie")).alias("_w")).select(key, "_w.*")
+    best = F.max_by(F.struct("_value", ts), F.xxhash64("_value")).alias("_best")
+    return matching(rows, newest).groupBy(key).agg(best).select(
+        key, F.col("_best._value").alias(value), F.col(f"_best.{ts}").alias(ts))
 
 
 def first_per_key_in_array(array: Column, key_field: str) -> Column:
@@ -115,25 +98,15 @@ def duplicate_key_rows(df: DataFrame, keys: list[str], spread_by: list[str], cop
     return salted.join(per_salt, on=[*keys, "_salt"], how="inner").drop("_salt")
 
 
-def surplus_copies(df: DataFrame, columns: list[str] | None = None, hot_column: str | None = None,
-                   hot: list | None = None, fan_in: int = 64) -> DataFrame:
+def surplus_copies(df: DataFrame, narrow: list[str], columns: list[str] | None = None) -> DataFrame:
     """For rows present k times (all columns equal, nulls equal), k - 1 of them.
 
-    One aggregate over the whole row counts copies (combined map-side);
-    ``explode(sequence)`` re-emits the surplus without a second pass. Rows
-    whose ``hot_column`` value is in ``hot`` are counted in two steps, per
-    group of input splits and then per row, so a record copied into every
-    split does not send one wide copy per split to a single task.
+    Only rows that repeat in the ``narrow`` columns can repeat as a whole, so whole rows
+    are compared for those alone. One aggregate counts copies (combined map-side);
+    ``explode(sequence)`` re-emits the surplus without another pass.
     """
     columns = columns or df.columns
     count = F.count(F.lit(1)).alias("_n")
-    if not hot:
-        counted = df.groupBy(*columns).agg(count)
-    else:
-        spread = F.when(F.col(hot_column).isin(hot), F.pmod(F.spark_partition_id(), F.lit(fan_in)))
-        first = df.groupBy(*columns, spread.alias("_group")).agg(count)
-        cold = first.where(F.col("_group").isNull()).drop("_group")
-        again = first.where(F.col("_group").isNotNull()).groupBy(*columns).agg(F.sum("_n").alias("_n"))
-        counted = cold.unionByName(again)
-    repeated = counted.where(F.col("_n") > 1)
+    suspects = df.groupBy(*narrow).agg(count).where(F.col("_n") > 1).drop("_n")
+    repeated = matching(df, suspects).groupBy(*columns).agg(count).where(F.col("_n") > 1)
     return repeated.select(*columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")

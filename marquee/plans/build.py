@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.checks import run_checks_concurrently
-from marquee.operators.dedup import hot_keys
 from marquee.plans import marts, quality, staging
 from marquee.session import shared_folder
 from marquee.sources import sinks
@@ -34,14 +33,13 @@ def write_star(raw: DataFrame, code_lists: dict[str, DataFrame], mart_folder: st
                model_folder: str | None = None, reliable: bool = False) -> dict[str, int]:
     """Write the eleven marts to ``mart_folder`` (and staging models to ``model_folder`` if given).
 
-    The newest-record step carries whole payloads, so much-refetched movies
-    are combined in two steps (``hot_keys``). It is computed once: kept in memory and on local
+    The newest-record step carries whole payloads. It is computed once: kept in memory and on local
     disk by default (lost blocks are recomputed from the raw scan), or with
     ``reliable=True`` checkpointed to the shared checkpoint folder, which cuts
     the lineage so a lost executor costs no recomputation of the aggregate.
     Returns rows written per table.
     """
-    newest = staging.latest_movie_records(raw, hot=hot_keys(raw, "movie_id"))
+    newest = staging.latest_movie_records(raw)
     if reliable:
         shared_folder(raw.sparkSession)
         latest = newest.checkpoint(eager=True)

@@ -29,22 +29,24 @@ MOVIE_FIELDS = [
 CREDIT_FIELDS = ["credits"]
 
 
-def latest_movie_records(raw: DataFrame, fields: list[str] | None = None, exact_ties: bool = True,
-                         hot: list | None = None) -> DataFrame:
+# Small payload fields that decide between two successful lookups of the same instant.
+TIE_FIELDS = ["popularity", "vote_average", "vote_count"]
+
+
+def latest_movie_records(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Newest record per movie: (movie_id, payload_json, ingested_at).
 
     A failed lookup (null payload) that is newer than a success wins, so the
-    movie shows up with null attributes; at the same instant a success wins.
-    ``fields`` narrows the carried payload to what the caller reads. ``hot``
-    lists much-refetched movies whose copies are combined in two steps (see
-    ``marquee.operators.dedup.hot_keys``); pass it when the carried payload
-    is wide, as in a full build.
+    movie shows up with null attributes; at the same instant a success wins, and
+    of several the one chosen by ``TIE_FIELDS``, whatever else a job reads.
+    ``fields`` narrows the carried payload to what the caller reads.
     """
     payload = F.col(PAYLOAD)
     projected = None
     if fields is not None:
         projected = F.when(payload.isNotNull(), F.struct(*[payload[f].alias(f) for f in fields]))
-    return latest_per_key(raw, "movie_id", "ingested_at", PAYLOAD, projected, exact_ties, hot)
+    small = [payload[f] for f in TIE_FIELDS if f in raw.schema[PAYLOAD].dataType.names]
+    return latest_per_key(raw, "movie_id", "ingested_at", PAYLOAD, projected, F.xxhash64(*small) if small else None)
 
 
 def _movie_columns(p: Column, fields: list[str]) -> list[Column]:

@@ -91,35 +91,30 @@ def test_surplus_copies_with_nested_values_and_nulls(spark):
     raw = spark.createDataFrame(
         [(1, ("A", 1), ts(1))] * 3 + [(1, None, ts(1))] * 2 + [(2, ("B", 2), ts(1))], RAW
     )
-    got = dedup.surplus_copies(raw).select("movie_id", "payload_json").collect()
+    got = dedup.surplus_copies(raw, ["movie_id", "ingested_at"]).select("movie_id", "payload_json").collect()
     assert sorted((r["movie_id"], r["payload_json"] is None) for r in got) == [(1, False), (1, False), (1, True)]
 
 
-def test_hot_keys_are_bounded_and_found_from_counts(spark):
-    rows = [(7, None, ts(1, i % 24)) for i in range(300)] + [(8, None, ts(2))] * 80
-    rows += [(i, None, ts(1)) for i in range(100, 400)]
-    raw = spark.createDataFrame(rows, RAW)
-    assert dedup.hot_keys(raw, "movie_id") == [7, 8]
-    assert dedup.hot_keys(raw, "movie_id", max_keys=1) == [7]
-    assert dedup.hot_keys(raw, "movie_id", fan_in=100) == [7]
-    assert dedup.hot_keys(raw, "movie_id", min_rows=100, share=0.5) == [7]
+def test_much_refetched_movie_gives_its_newest_record(spark):
+    rows = [(7, (f"v{i}", i), ts(1 + i % 27, i % 24)) for i in range(400)]
+    rows += [(7, None, ts(28, 23)), (8, ("x", 1), ts(2)), (8, ("y", 2), ts(3)), (None, ("z", 3), ts(1)), (9, ("w", 4), None)]
+    raw = spark.createDataFrame(rows, RAW).repartition(11)
+    got = {r["movie_id"]: (r["payload_json"] and r["payload_json"]["title"], r["ingested_at"])
+           for r in staging.latest_movie_records(raw).collect()}
+    assert got == {7: (None, ts(28, 23)), 8: ("y", ts(3)), None: ("z", ts(1)), 9: ("w", None)}
 
 
-def test_two_step_combining_of_hot_keys_gives_the_same_records(spark):
-    rows = [(7, (f"v{i}", i), ts(1 + i % 28, i % 24)) for i in range(400)]
-    rows += [(7, None, ts(28, 23))] + [(8, ("x", 1), ts(2)), (8, ("y", 2), ts(3)), (9, None, ts(1))]
-    raw = spark.createDataFrame(rows, RAW).repartition(11)
-    plain = staging.latest_movie_records(raw).collect()
-    spread = staging.latest_movie_records(raw, hot=[7]).collect()
-    narrowed = staging.latest_movie_records(raw, ["title"], hot=dedup.hot_keys(raw, "movie_id"))
-    assert sorted(map(str, plain)) == sorted(map(str, spread))
-    assert {r["movie_id"]: r["ingested_at"] for r in narrowed.collect()} == {r["movie_id"]: r["ingested_at"]
-                                                                             for r in plain}
+def test_jobs_with_other_fields_settle_a_tie_alike(spark):
+    schema = "movie_id BIGINT, payload_json STRUCT<title: STRING, budget: BIGINT, vote_count: BIGINT>, ingested_at TIMESTAMP"
+    rows = [(m, (f"{m}-{v}", v, v), ts(1)) for m in range(40) for v in range(3)]
+    raw = spark.createDataFrame(rows, schema)
+    titles = {r["movie_id"]: r["payload_json"]["title"] for r in staging.latest_movie_records(raw, ["title"]).collect()}
+    budgets = {r["movie_id"]: r["payload_json"]["budget"] for r in staging.latest_movie_records(raw, ["budget"]).collect()}
+    assert titles == {m: f"{m}-{v}" for m, v in budgets.items()} and len(titles) == 40
 
 
-def test_surplus_copies_counts_hot_rows_in_two_steps(spark):
-    rows = [(1, ("A", 1), ts(1))] * 50 + [(1, ("B", 2), ts(2))] * 2 + [(2, ("C", 3), ts(1))] * 3
+def test_surplus_copies_of_rows_that_share_narrow_columns(spark):
+    rows = [(1, ("A", 1), ts(1))] * 50 + [(1, ("B", 2), ts(1))] * 2 + [(1, ("D", 2), ts(1)), (None, None, None)] + [(None, None, None)]
     raw = spark.createDataFrame(rows, RAW).repartition(9)
-    plain = sorted(map(str, dedup.surplus_copies(raw).collect()))
-    spread = sorted(map(str, dedup.surplus_copies(raw, hot_column="movie_id", hot=[1]).collect()))
-    assert plain == spread and len(plain) == 49 + 1 + 2
+    got = [r["payload_json"] and r["payload_json"]["title"] for r in dedup.surplus_copies(raw, ["movie_id", "ingested_at"]).collect()]
+    assert sorted(map(str, got)) == ["A"] * 49 + ["B", "None"]

@@ -47,7 +47,7 @@ def test_every_window_has_a_partition_key(spark, sf0001):
 
 def test_newest_record_step_combines_before_the_shuffle(spark, sf0001):
     text = formatted(jobs.stg_movies(spark, sf0001))
-    assert "partial_max_by" in text
+    assert "partial_max(" in text and "partial_max_by" in text
     people = formatted(jobs.dim_people(spark, sf0001))
     assert "partial_min(" in people and "partial_avg" in people
 
@@ -56,7 +56,7 @@ def test_narrowed_jobs_read_only_needed_payload_fields(spark, sf0001):
     assert read_schemas(jobs.failed_fetches(spark, sf0001)) == [
         "ReadSchema: struct<movie_id:bigint,payload_json:struct<adult:boolean>,ingested_at:timestamp>"]
     genres = read_schemas(jobs.int_movie_genres(spark, sf0001))
-    assert len(genres) == 1 and "credits" not in genres[0] and "genres" in genres[0]
+    assert sum("genres" in x for x in genres) == 1 and not any("credits" in x for x in genres)
     for schema in read_schemas(jobs.genre_roi(spark, sf0001)):
         assert "credits" not in schema and "overview" not in schema
 
@@ -66,10 +66,7 @@ def test_point_lookup_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,83019)]" in text
 
 
-def test_wide_jobs_spread_hot_movies_and_narrow_jobs_do_not(spark, sf001, sf0001):
-    # The much-refetched movie in the tables is a hot key: credit-carrying jobs
-    # combine its copies per group of input splits before the final pick.
-    wide = plan(jobs.stg_cast(spark, sf001))
-    assert "spark_partition_id" in wide.lower() and wide.count("Exchange hashpartitioning") >= 2
-    narrow = plan(jobs.fct_movies(spark, sf0001))
-    assert "spark_partition_id" not in narrow.lower() and narrow.count("Exchange hashpartitioning") == 1
+def test_wide_payloads_are_scanned_once(spark, sf0001):
+    for job, wide in ((jobs.stg_cast, "credits"), (jobs.stg_movies, "overview"), (jobs.export_payload_json, "credits")):
+        schemas = read_schemas(job(spark, sf0001))
+        assert len(schemas) == 2 and sum(wide in x for x in schemas) == 1, schemas

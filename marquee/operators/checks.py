@@ -71,10 +71,6 @@ def out_of_range(c: Column, min_value=None, max_value=None) -> Column:
     return c.isNotNull() & cond
 
 
-def not_null_violations(df: DataFrame, column: str, where: str | None = None) -> DataFrame:
-    return scoped(df, where).where(F.col(column).isNull())
-
-
 def unique_violations(df: DataFrame, column: str, where: str | None = None) -> DataFrame:
     """(value, occurrences) per non-null value occurring more than once."""
     return (
@@ -118,11 +114,6 @@ def relationship_failures(child: DataFrame, column: str, parent: DataFrame, fiel
     return per_key.join(keys, column, "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
 
 
-def between_violations(df: DataFrame, column: str, min_value=None, max_value=None,
-                       where: str | None = None) -> DataFrame:
-    return scoped(df, where).where(out_of_range(F.col(column), min_value, max_value))
-
-
 def row_failure_expr(check: Check) -> Column:
     """Failure count of a row-level check as an aggregate expression."""
     if check.kind == NOT_NULL:

@@ -148,11 +148,6 @@ SUITE: list[Check] = [
 ]
 
 
-def quality_report(tables: dict[str, DataFrame], suite: list[Check] | None = None) -> DataFrame:
-    """Run the suite over named tables; one report row per check."""
-    return run_checks(suite or SUITE, tables)
-
-
 def seed_key_checks(code_lists: dict[str, DataFrame]) -> DataFrame:
     """Primary-key checks (not null, unique) on each code list's code column."""
     checks = [c for c in SUITE if c.table in ("genre_codes", "country_codes", "language_codes")]

@@ -21,11 +21,6 @@ RESULT_FIELDS = [
 ]
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed result pages with their declared schema."""
-    return spark.read.schema(schemas.DISCOVER_PAGES).parquet(path)
-
-
 def flatten_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per result of every valid page: (run_id, release_year, result fields).
 

@@ -56,3 +56,16 @@ def test_empty_column_gives_null_statistics(spark):
     row = describe_numeric(df, ["v"]).first()
     assert row["count"] == 0 and row["mean"] is None and row["q50"] is None and row["std"] is None
     assert df.where(F.col("v").isNotNull()).count() == 0
+
+
+def test_exact_on_more_values_than_the_sketch_keeps(spark):
+    rows = spark.range(30_000).selectExpr("id % 2 AS g", "double((id * 7919) % 30000) AS v").repartition(9)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(rows, ["g"], "v", [0.25, 0.5], accuracy=50).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for g in (0, 1):
+        values = sorted((i * 7919) % 30000 for i in range(g, 30_000, 2))
+        assert got[g, 0.5] == (values[7499] + values[7500]) / 2
+        assert got[g, 0.25] == values[3749] + (values[3750] - values[3749]) * 0.75

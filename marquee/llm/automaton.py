@@ -71,6 +71,13 @@ def reverse(tree):
     return (kind, parts[::-1] if kind == "cat" else parts)
 
 
+def required(tree):
+    """The tree without an optional part at its end."""
+    if tree[0] == "cat" and tree[1][-1][0] == "rep" and not tree[1][-1][2]:
+        return ("cat", tree[1][:-1])
+    return tree
+
+
 def earliest(tree):
     """The tree without what an open repetition at its end can add, so each match ends as early as it can."""
     if tree[0] == "cat":

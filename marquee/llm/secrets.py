@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.automaton import Automaton, earliest, parse, reverse
+from marquee.llm.automaton import Automaton, earliest, parse, required, reverse
 from marquee.llm.texts import add_columns, with_gaps
 
 
@@ -30,12 +30,19 @@ class Rule(NamedTuple):
 
 KEYWORDS = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in w) for w in
                     ("password", "passwd", "secret", "token", "api_?key"))
+#: A key block goes on to its END line, whatever lies between, unless other dashes come first.
+TO_END = r"([\x00-\x2C\x2E-\xFE]|-[\x00-\x2C\x2E-\xFE])*-----END [A-Z ]*PRIVATE KEY-----"
+#: Without that line it takes headers, long runs of base64 and one shorter run on the line after them. Line
+#: breaks may be written as in a string literal. If prose follows at once, its first word goes too.
+BREAK = r"(\s|\\[nr])"
+NO_END = (rf"({BREAK}+(Proc-Type|DEK-Info):[\x20-\x7E]*)*({BREAK}+[A-Za-z0-9+/]{{24,}}=*)+"
+          r"((\x0D?\x0A|(\\r)?\\n)[\x20\x09]*[A-Za-z0-9+/]+=*)?")
 #: The first three kinds are the base set; the others are well-known token formats.
 RULES = (
     Rule("assign", rf"({KEYWORDS})[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]+", 12, "[A-Za-z0-9+/_.=-]"),
     Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]{16,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN [A-Z ]*PRIVATE KEY-----({TO_END}|{NO_END})?"),
     Rule("github", "gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("google", "AIza[A-Za-z0-9_-]+", 39),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", 15),
@@ -49,11 +56,12 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...]):
         trees = [parse(r.pattern) for r in rules]
+        heads = [required(t) for t in trees]
         self.rules = rules
-        self.all = Automaton([earliest(t) for t in trees], search=True)
+        self.all = Automaton([earliest(t) for t in heads], search=True)
         self.forward = [Automaton([t], search=False) for t in trees]
-        self.backward = [Automaton([reverse(t)], search=False) for t in trees]
-        self.again = [Automaton([earliest(t)], search=True) for t in trees]
+        self.backward = [Automaton([reverse(t)], search=False) for t in heads]
+        self.again = [Automaton([earliest(t)], search=True) for t in heads]
         self.value = [np.isin(np.arange(256), list(parse(r.value)[1][0][1])) if r.value else None for r in rules]
 
     def spans(self, rule: int, text: bytes, ends: list[int]) -> list[tuple[int, int]]:

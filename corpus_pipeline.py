@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bpe, mixing, quality, secrets, shingle_join
 from marquee.llm.queries import vocabulary
-from marquee.llm.tables import read_table
+from marquee.llm.tables import read_table, written
 from marquee.session import shared_folder
 
 
@@ -24,9 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id."""
-    first = shingle_join.link_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of similar documents the one with the smallest id; any id goes before none.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own. It
+    is written with them, as it would not be the same each time it is computed.
+    """
+    rows = written(docs.withColumn("_row_", F.monotonically_increasing_id()))
+    groups = shingle_join.link_similar(rows, "_row_").join(rows.select("_row_", "doc_id"), "_row_")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row_")
+    return rows.join(first, "_row_", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from marquee.llm.cuts import cut_texts
 from marquee.llm.texts import BLANK, Hashes, flat, mix, slices, with_gaps, words
 
-#: A span is as many consecutive sentences as it takes to reach so many words.
+#: A span is two consecutive sentences, or as many more as it takes to reach so many words.
 LEAST_WORDS = 16
 #: Bytes of text looked at together; four kinds of hashes are held for them.
 SLICE = 1 << 20
 
 
 def sentence_spans(data: np.ndarray, offsets: np.ndarray, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and two hashes of the span that begins with each sentence.
+    """Text, first byte, end and two hashes of the shortest spans that begin and that end with each sentence.
 
+    Those that end with a sentence cover the last ones of a passage, after which texts differ.
     A sentence ends with a line, or after . ! or ? before white space. Hashes see
     the words only, not the white space between them.
     """
@@ -33,10 +34,12 @@ def sentence_spans(data: np.ndarray, offsets: np.ndarray, least_words: int = LEA
     stop[-1] = True
     ends = np.flatnonzero(stop) + 1  # in words, exclusive
     begins = np.concatenate([[0], ends[:-1]])
-    at = np.searchsorted(ends, begins + least_words)  # the sentence that completes the span
-    whole = at < len(ends)
-    begins, at = begins[whole], at[whole]
-    until = ends[at]
+    each = np.arange(len(ends))
+    to = np.maximum(np.searchsorted(ends, begins + least_words), each + 1)  # the last sentence of the span that begins here
+    since = np.minimum(np.searchsorted(begins, ends - least_words, "right") - 1, each - 1)  # the first of the one that ends here
+    pairs = np.concatenate([(each * len(ends) + to)[to < len(ends)], (since * len(ends) + each)[since >= 0]])
+    since, to = np.divmod(np.unique(pairs), len(ends))
+    begins, until = begins[since], ends[to]
     same = doc[begins] == doc[until - 1]
     begins, until = begins[same], until[same]
     keys = []

@@ -17,8 +17,6 @@ from marquee.llm.tables import flag_members
 from marquee.llm.texts import BLANK, Hashes, add_columns, flat, mix, slices, with_gaps, words
 
 BUCKETS = 1 << 14
-#: The target is fitted on at most so many trusted texts, taken by a hash of their ids; the raw counts cover every text.
-MOST_TRUSTED = 100_000
 LEAST_SCORE = -0.5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -115,7 +113,7 @@ def apply_rules(
     least ``least_score``. A null text has no words and fails. Without trusted
     texts every score is 0. Existing columns of the same names are replaced.
     """
-    trusted = labels.where("quality = 1").select(key).orderBy(F.xxhash64(key), key).limit(MOST_TRUSTED)
+    trusted = labels.where("quality = 1").select(key)
     raw, target = count_grams(flag_members(docs.select(key, text), trusted, key, "_trusted_"), text, "_trusted_")
     share = lambda counts: np.log((counts + 0.5) / (counts.sum() + 0.5 * BUCKETS))
     weight = share(target) - share(raw) if target.any() else np.zeros(BUCKETS)

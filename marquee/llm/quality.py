@@ -68,11 +68,14 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the 4-byte gram that starts at each byte but the last three."""
+def grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the 4-byte gram that starts at each byte but the last three, and whether it stays out of the next text."""
     wide = data.astype(np.uint32)
     value = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
-    return (value * np.uint32(2654435769)) >> np.uint32(32 - 14)
+    apart = np.ones(len(data), bool)
+    for back in (1, 2, 3):
+        apart[np.maximum(starts[1:] - back, 0)] = False
+    return (value * np.uint32(2654435769)) >> np.uint32(32 - 14), apart[:-3]
 
 
 def count_grams(docs: DataFrame, text: str, trusted: str) -> np.ndarray:
@@ -87,9 +90,9 @@ def count_grams(docs: DataFrame, text: str, trusted: str) -> np.ndarray:
                 part, starts = with_gaps(data, offsets[i : j + 1])
                 if len(part) < 4:
                     continue
-                found = grams(part)
-                own = np.repeat(chosen[i:j], np.diff(starts))[: len(found)]
-                totals[0] += np.bincount(found, minlength=BUCKETS)
+                found, apart = grams(part, starts)
+                own = np.repeat(chosen[i:j], np.diff(starts))[: len(found)] & apart
+                totals[0] += np.bincount(found[apart], minlength=BUCKETS)
                 totals[1] += np.bincount(found[own], minlength=BUCKETS)
         seen = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(t[seen]) for t in totals)], names=["bucket", "raw", "target"])
@@ -122,7 +125,8 @@ def apply_rules(
         part, starts = with_gaps(data, offsets)
         values = np.zeros(len(part))
         if len(part) >= 4:
-            values[:-3] = weight[grams(part)]
+            found, apart = grams(part, starts)
+            values[:-3] = weight[found] * apart
         sums = np.add.reduceat(values, starts[:-1])
         return [*measure(data, offsets), sums / np.diff(starts)]
 

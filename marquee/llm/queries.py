@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, language, mixing, nearest, passages, perplexity, quality, repeats, secrets, shingle_join
+from marquee.llm import (
+    bpe, clusters, language, mixing, nearest, passages, periodic, perplexity, quality, repeats, secrets, shingle_join, token_counts,
+)
 from marquee.llm.tables import read_table
 
 BASE_KINDS = ("assign", "access", "hex")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
+#: Texts with more tokens do not fit the model's context.
+CONTEXT_TOKENS = 512
 
 
 def vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
@@ -79,3 +84,38 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = quality.apply_rules(docs, read_table(spark, folder, "labels"), keep_text=False)
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs, the one repeated most often, and the text without repetitions, as digests."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"), keep_text=False)
+    # Runs come by start, then period, so only a greater exponent replaces the best so far; both sides are whole numbers.
+    top = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    best = found.withColumn("top", top)
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_lengths(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document its bytes and tokens, and whether it is too long for the context.
+
+    ``tokenizers`` is the folder with the tokenizer's definition, by default the one that TOKENIZER_DIR names.
+    """
+    definition = token_counts.read_definition(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    found = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), definition, keep_text=False)
+    return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and distance, with what describes the cluster."""
+    found = clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+    described = [(c, apart, sum(found.inertia), ",".join(map(str, centroid)))
+                 for c, (apart, centroid) in enumerate(zip(found.inertia, found.centroids))]
+    summary = spark.createDataFrame(described, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.members.join(summary, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+#: Bytes of text looked at together; an operator may need some 70 bytes of memory for each.
+SLICE_BYTES = 1 << 20
 #: A byte that UTF-8 never uses; it stands between texts.
 GAP = 0xFF
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
@@ -74,7 +75,8 @@ def add_columns(
     added = StructType.fromDDL(fields)
     names = {x.lower() for x in added.names}
     kept = [x for x in docs.columns if x.lower() not in names and (keep_text or x != column)]
-    source = docs.select(*[F.col(f"`{x}`") for x in kept], F.col(f"`{column}`").alias("_text_"))
+    free = "_".join(["text", *docs.columns])  # longer than any name in use
+    source = docs.select(*[F.col(f"`{x}`") for x in kept], F.col(f"`{column}`").alias(free))
     schema = StructType([f for f in source.schema.fields[:-1]] + added.fields)
 
     def run(batches):

@@ -57,8 +57,10 @@ def _credit_records(t: Tables) -> tuple[DataFrame, DataFrame]:
     return _newest(t, staging.CREDIT_FIELDS)
 
 
-def _credits(t: Tables) -> DataFrame:
-    return staging.int_credits(*_credit_records(t))
+def _credits(t: Tables, *movie_fields: str) -> DataFrame:
+    """All credits; each carries the typed ``movie_fields`` of its movie, read in the same pass."""
+    records = _newest(t, [*staging.CREDIT_FIELDS, *movie_fields])
+    return staging.int_credits(*records, carried=staging.movie_columns(movie_fields))
 
 
 # Staging and intermediate models.
@@ -344,17 +346,13 @@ def genre_roi(spark: SparkSession, data_dir: str, since: int = 2000) -> DataFram
 
 
 def top_grossing_actors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return analyses.top_grossing_actors(_credits(t), _movies(t, ["revenue"]), k)
+    return analyses.top_grossing_actors(_credits(Tables(spark, data_dir), "revenue"), k)
 
 
 def top_grossing_studios(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    t = Tables(spark, data_dir)
-    movies = _movies(t, ["revenue", "production_companies"])
-    companies = staging.int_movie_companies(movies)
-    return analyses.top_grossing_studios(
-        marts.bridge_movies_prod_companies(companies), movies, marts.dim_companies(companies), k
-    )
+    movies = _movies(Tables(spark, data_dir), ["revenue", "production_companies"])
+    companies = staging.int_movie_companies(movies, carried=["revenue"])
+    return analyses.top_grossing_studios(companies, marts.dim_companies(companies), k)
 
 
 def most_popular_actors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -366,8 +364,7 @@ def most_popular_movies(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def actor_career_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return analyses.actor_career_earnings(_credits(t), _movies(t, ["release_date", "revenue"]))
+    return analyses.actor_career_earnings(_credits(Tables(spark, data_dir), "release_date", "revenue"))
 
 
 def budget_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,8 +396,7 @@ def films_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return analyses.person_career_span(_credits(t), _movies(t, ["release_date"]))
+    return analyses.person_career_span(_credits(Tables(spark, data_dir), "release_date"))
 
 
 def drop_minor_cast(spark: SparkSession, data_dir: str, min_popularity: float = 0.5) -> DataFrame:

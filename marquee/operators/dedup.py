@@ -39,22 +39,22 @@ def latest_per_key(df: DataFrame, key: str, ts: str, value: str, value_expr: Col
     partitioning.
 
     The winning (ts, presence, tie) comes from an aggregate without the value, so
-    with a ``tie`` over a few small fields that scan is narrow. The value is then read once,
-    for the winners only. That join is on the time too, which spreads the rows of
-    a key that was fetched again and again.
+    with a ``tie`` over a few small fields that scan is narrow. The value is then read and
+    shuffled once, for the winners only. That shuffle is on the time too, which spreads the rows of
+    a key that was fetched again and again. All that names a row is one struct: its
+    nulls equal each other, and the join and the last aggregate share its partitioning.
 
     ``value_expr`` may project the value down to the fields a caller needs;
     it must be null exactly when the value is null.
     """
     raw = F.col(value)
     rows = df.select(
-        key, ts, raw.isNotNull().alias("_present"), (F.xxhash64(raw) if tie is None else tie).alias("_tie"),
+        F.struct(key, ts, raw.isNotNull().alias("_present"), (F.xxhash64(raw) if tie is None else tie).alias("_tie")).alias("_row"),
         (raw if value_expr is None else value_expr).alias("_value"),
     )
-    newest = rows.groupBy(key).agg(F.max(F.struct(ts, "_present", "_tie")).alias("_w")).select(key, "_w.*")
-    best = F.max_by(F.struct("_value", ts), F.xxhash64("_value")).alias("_best")
-    return matching(rows, newest).groupBy(key).agg(best).select(
-        key, F.col("_best._value").alias(value), F.col(f"_best.{ts}").alias(ts))
+    newest = rows.groupBy(F.col(f"_row.{key}").alias("_key")).agg(F.max("_row").alias("_row")).select("_row")
+    picked = rows.join(newest, "_row", "left_semi").groupBy("_row").agg(F.max_by("_value", F.xxhash64("_value")).alias(value))
+    return picked.select(f"_row.{key}", value, f"_row.{ts}")
 
 
 def first_per_key_in_array(array: Column, key_field: str) -> Column:

@@ -35,15 +35,6 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     return df.sparkSession.createDataFrame([(i + 1, *row) for i, row in enumerate(rows)], schema)
 
 
-def cast_pairs(credits: DataFrame) -> DataFrame:
-    """Distinct (person_id, movie_id) pairs of cast credits with a known person."""
-    return (
-        credits.where((F.col("credit_type") == "Cast") & F.col("person_id").isNotNull())
-        .select("person_id", "movie_id")
-        .distinct()
-    )
-
-
 def genre_roi(movies: DataFrame, bridge_genres: DataFrame, genres: DataFrame, since: int = 2000) -> DataFrame:
     """Summed revenue over summed budget per genre, for movies since ``since`` reporting both."""
     picked = movies.where(
@@ -66,17 +57,16 @@ def genre_roi(movies: DataFrame, bridge_genres: DataFrame, genres: DataFrame, si
     )
 
 
-def actor_revenue(credits: DataFrame, movies: DataFrame) -> DataFrame:
+def actor_revenue(credits: DataFrame) -> DataFrame:
     """Per actor: name (the person's surviving credit), distinct movies cast in and their revenue.
 
-    One pass over the credits: first per (person, movie), which the credits'
+    ``credits`` carry the ``revenue`` of their movie. One pass over the credits: first per (person, movie), which the credits'
     movie partitioning already serves, so several roles in a movie count
     once; then per person, carrying the survivor key so the name comes from
     all of the person's credits, cast and crew.
     """
     per_pair = (
-        credits.join(movies.select("movie_id", "revenue"), "movie_id", "left")
-        .groupBy("person_id", "movie_id")
+        credits.groupBy("person_id", "movie_id")
         .agg(
             F.max(F.col("credit_type") == "Cast").alias("cast"),
             F.max("revenue").alias("revenue"),
@@ -95,21 +85,21 @@ def actor_revenue(credits: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def top_grossing_actors(credits: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+def top_grossing_actors(credits: DataFrame, k: int = 10) -> DataFrame:
     """The k actors whose movies grossed most, each movie once per actor."""
     order = [F.col("revenue").desc_nulls_last(), F.col("person_id").asc()]
-    return _ranked(actor_revenue(credits, movies), order, k).select(
+    return _ranked(actor_revenue(credits), order, k).select(
         "rank", "person_id", "name", "movies", "revenue"
     )
 
 
-def top_grossing_studios(bridge_companies: DataFrame, movies: DataFrame, companies: DataFrame,
-                         k: int = 10) -> DataFrame:
-    """The k production companies whose movies grossed most."""
+def top_grossing_studios(movie_companies: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
+    """The k production companies whose movies grossed most.
+
+    ``movie_companies`` holds one row per movie and company with the movie's ``revenue``.
+    """
     per_company = (
-        bridge_companies.where(F.col("company_id").isNotNull())
-        .select("company_id", "movie_id").distinct()
-        .join(movies.select("movie_id", "revenue"), "movie_id", "left")
+        movie_companies.where(F.col("company_id").isNotNull())
         .groupBy("company_id")
         .agg(F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("revenue"))
     )
@@ -139,15 +129,18 @@ def most_popular_movies(movies: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def actor_career_earnings(credits: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per actor and release year: movies, that year's revenue and the running total."""
-    per_year = (
-        cast_pairs(credits)
-        .join(movies.where(F.col("release_date").isNotNull()).select("movie_id", "release_date", "revenue"),
-              "movie_id")
-        .groupBy("person_id", F.year("release_date").cast("int").alias("release_year"))
-        .agg(F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("year_revenue"))
+def actor_career_earnings(credits: DataFrame) -> DataFrame:
+    """Per actor and release year: movies, that year's revenue and the running total.
+
+    ``credits`` carry the ``release_date`` and ``revenue`` of their movie.
+    """
+    per_movie = (
+        credits.where((F.col("credit_type") == "Cast") & F.col("person_id").isNotNull() & F.col("release_date").isNotNull())
+        .groupBy("person_id", "movie_id")
+        .agg(F.max(F.year("release_date")).cast("int").alias("release_year"), F.max("revenue").alias("revenue"))
     )
+    per_year = per_movie.groupBy("person_id", "release_year").agg(
+        F.count(F.lit(1)).alias("movies"), F.sum("revenue").alias("year_revenue"))
     career = Window.partitionBy("person_id").orderBy("release_year").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -242,21 +235,18 @@ def films_by_language(movies: DataFrame, languages: DataFrame) -> DataFrame:
     )
 
 
-def person_career_span(credits: DataFrame, movies: DataFrame) -> DataFrame:
+def person_career_span(credits: DataFrame) -> DataFrame:
     """Per person: first and last release year and movie counts over cast and crew credits.
 
-    Movies without a release date are left out; several credits in one movie
+    ``credits`` carry the ``release_date`` of their movie; movies without one are left out. Several credits in one movie
     count once. Aggregated first per (person, movie), then per person, so a
     prolific person is combined map-side.
     """
-    dated = movies.where(F.col("release_date").isNotNull()).select(
-        "movie_id", F.year("release_date").cast("int").alias("release_year"))
     per_pair = (
-        credits.where(F.col("person_id").isNotNull())
-        .join(dated, "movie_id")
+        credits.where(F.col("person_id").isNotNull() & F.col("release_date").isNotNull())
         .groupBy("person_id", "movie_id")
         .agg(
-            F.max("release_year").alias("release_year"),
+            F.max(F.year("release_date")).cast("int").alias("release_year"),
             F.max(F.col("credit_type") == "Cast").alias("cast"),
             F.max(F.col("credit_type") == "Crew").alias("crew"),
         )

@@ -10,7 +10,6 @@ that produced them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators.checks import run_checks_concurrently
 from marquee.plans import marts, quality, staging
@@ -23,12 +22,6 @@ def code_list_tables(code_lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
             "language_codes": code_lists["languages"]}
 
 
-# Staging models written for checking. Cast and crew credits are not written
-# separately: they are the Cast and Crew rows of int_credits, with the same
-# checked columns, so their checks read those rows instead of two more copies.
-WRITTEN_MODELS = ["stg_movies", "int_credits", "int_movie_genres", "int_movie_countries", "int_movie_companies"]
-
-
 def write_star(raw: DataFrame, code_lists: dict[str, DataFrame], mart_folder: str,
                model_folder: str | None = None, reliable: bool = False) -> dict[str, int]:
     """Write the eleven marts to ``mart_folder`` (and staging models to ``model_folder`` if given).
@@ -50,7 +43,7 @@ def write_star(raw: DataFrame, code_lists: dict[str, DataFrame], mart_folder: st
         built = marts.marts_from_models(models, code_lists)
         counts = sinks.write_tables(built, mart_folder)
         if model_folder:
-            counts.update(sinks.write_tables({m: models[m] for m in WRITTEN_MODELS}, model_folder))
+            counts.update(sinks.write_tables({m: models[m] for m in marts.STAGING_MODEL_NAMES}, model_folder))
     finally:
         if not reliable:
             latest.unpersist()
@@ -60,13 +53,10 @@ def write_star(raw: DataFrame, code_lists: dict[str, DataFrame], mart_folder: st
 def check_written(spark: SparkSession, code_lists: dict[str, DataFrame], mart_folder: str,
                   model_folder: str) -> DataFrame:
     """The 103-check report over written marts, written staging models and the code lists."""
-    models = sinks.read_tables(spark, model_folder, WRITTEN_MODELS)
-    credits = models["int_credits"]
+    models = sinks.read_tables(spark, model_folder, marts.STAGING_MODEL_NAMES)
     tables = {
         **code_list_tables(code_lists),
         **models,
-        "stg_cast": credits.where(F.col("credit_type") == "Cast"),
-        "stg_crew": credits.where(F.col("credit_type") == "Crew"),
         **sinks.read_tables(spark, mart_folder, marts.MART_NAMES),
     }
     return run_checks_concurrently(spark, quality.SUITE, tables)

@@ -9,6 +9,8 @@ column reuse that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def latest_movie_records(raw: DataFrame, fields: list[str] | None = None) -> Dat
     return latest_per_key(raw, "movie_id", "ingested_at", PAYLOAD, projected, F.xxhash64(*small) if small else None)
 
 
-def _movie_columns(p: Column, fields: list[str]) -> list[Column]:
+def movie_columns(fields: Iterable[str]) -> dict[str, Column]:
+    """The typed column of each payload field, by name."""
+    p = F.col(PAYLOAD)
     # The declared read schema already fixes revenue and vote_count as bigint,
     # popularity and vote_average as double and the flags as boolean; only the
     # narrowing casts and the date parse can fail.
@@ -59,7 +63,7 @@ def _movie_columns(p: Column, fields: list[str]) -> list[Column]:
         "budget": strict_cast(p["budget"], "int", "budget"),
         "runtime": strict_cast(p["runtime"], "int", "runtime"),
     }
-    return [typed.get(f, p[f]).alias(f) for f in fields]
+    return {f: typed.get(f, p[f]) for f in fields}
 
 
 def stg_movies(raw: DataFrame, latest: DataFrame | None = None, fields: list[str] | None = None) -> DataFrame:
@@ -72,8 +76,7 @@ def stg_movies(raw: DataFrame, latest: DataFrame | None = None, fields: list[str
     """
     fields = fields or MOVIE_FIELDS
     latest = latest if latest is not None else latest_movie_records(raw, fields)
-    p = F.col(PAYLOAD)
-    return latest.select("movie_id", *_movie_columns(p, fields), "ingested_at")
+    return latest.select("movie_id", *[c.alias(f) for f, c in movie_columns(fields).items()], "ingested_at")
 
 
 def _credit_columns(e: Column, kind: str) -> list[Column]:
@@ -120,9 +123,12 @@ CREDIT_COLUMNS = [
 ]
 
 
-def int_credits(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def int_credits(raw: DataFrame, latest: DataFrame | None = None, carried: dict[str, Column] | None = None) -> DataFrame:
     """Cast and crew credits in one table (13 columns), repeats kept.
 
+    ``carried`` adds columns computed from the movie's record to each of its credits,
+    which spares a join of the credits to their movies.
+
     Equivalent to the padded union of ``stg_cast`` and ``stg_crew`` without
     ``ingested_at``, but built from one scan: both lists are mapped to a
     common element shape and exploded together.
@@ -149,12 +155,13 @@ def int_credits(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.transform(credits["cast"], lambda e: element(e, "Cast")), F.array()),
         F.coalesce(F.transform(credits["crew"], lambda e: element(e, "Crew")), F.array()),
     )
-    rows = latest.select("movie_id", F.explode(both).alias("e"))
+    carried = carried or {}
+    rows = latest.select("movie_id", *[c.alias(name) for name, c in carried.items()], F.explode(both).alias("e"))
     e = F.col("e")
     out = {c: e[c] for c in CREDIT_COLUMNS if c != "movie_id"}
     out["movie_id"] = F.col("movie_id")
     out["gender"] = decode_gender(e["gender"])
-    return rows.select(*[out[c].alias(c) for c in CREDIT_COLUMNS])
+    return rows.select(*[out[c].alias(c) for c in CREDIT_COLUMNS], *carried)
 
 
 def int_movie_genres(movies: DataFrame) -> DataFrame:
@@ -169,17 +176,21 @@ def int_movie_countries(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", F.explode("origin_country").alias("origin_country_code"))
 
 
-def int_movie_companies(movies: DataFrame) -> DataFrame:
+def int_movie_companies(movies: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """One row per (movie, company) from the company's first entry in the movie.
 
+    ``carried`` names further columns of ``movies`` to keep on each row.
+
     The first-entry pick is done inside each row's array, so it needs no
     shuffle; the company country is cleaned.
     """
     firsts = first_per_key_in_array(F.col("production_companies"), "id")
-    return movies.select("movie_id", F.explode(firsts).alias("c")).select(
+    carried = carried or []
+    return movies.select("movie_id", *carried, F.explode(firsts).alias("c")).select(
         "movie_id",
         F.col("c.id").alias("company_id"),
         F.col("c.name").alias("company_name"),
         clean_country_code(F.col("c.origin_country")).alias("origin_country"),
         F.col("c.logo_path").alias("logo_path"),
+        *carried,
     )

@@ -87,6 +87,11 @@ def strict_date(c, what: str, pattern: str = "yyyy-MM-dd") -> Column:
     )).cast("date")).otherwise(parsed)
 
 
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def strict_boolean(c, what: str) -> Column:
     """'true'/'false' text to boolean; any other non-null text fails the job."""
     c = _col(c)

@@ -12,6 +12,7 @@ step, so only those fields cross its shuffle.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import logging
 
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marquee.operators import dedup, profiling
-from marquee.plans import analyses, build, legacy, marts, publish, quality, refresh, staging
+from marquee.plans import (
+    analyses, build, catalog, history, incremental, legacy, legacy_quality, marts, publish, quality, refresh, staging,
+)
 from marquee.session import shared_folder
 from marquee.sources import landing, seeds, sinks
-from marquee.sources.tables import Tables
+from marquee.sources.tables import Tables, table_path
 from marquee.streaming import ingest_counts
 from marquee.functions.json import serialize_nested
 from marquee import schemas
@@ -160,6 +163,21 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def quality_report_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality suite summed up per checked table."""
+    return quality.report_by_table(run_quality_suite(spark, data_dir))
+
+
+def legacy_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check declared for the older star schema, with its failures and status."""
+    t = Tables(spark, data_dir)
+    models = legacy.build_legacy_star(t.legacy_movie_details, t.legacy_credits, t.legacy_people,
+                                      t.genre_codes, t.country_codes, t.language_codes)
+    folder = output_folder(spark, data_dir, "legacy_quality")
+    sinks.write_tables(models, folder)
+    return legacy_quality.report(spark, sinks.read_tables(spark, folder, list(models)))
+
+
 def seed_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.seed_key_checks(Tables(spark, data_dir).code_lists())
 
@@ -399,6 +417,16 @@ def person_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.person_career_span(_credits(Tables(spark, data_dir), "release_date"))
 
 
+def repeat_collaborators(spark: SparkSession, data_dir: str, min_movies: int = 2) -> DataFrame:
+    credits = int_credits(spark, data_dir)
+    return analyses.repeat_collaborators(credits, marts.dim_people(credits), min_movies)
+
+
+def fct_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Tables(spark, data_dir).raw_details([*staging.TIE_FIELDS, *staging.CREDIT_FIELDS])
+    return history.popularity_history(raw)
+
+
 def drop_minor_cast(spark: SparkSession, data_dir: str, min_popularity: float = 0.5) -> DataFrame:
     return analyses.drop_minor_cast(stg_cast(spark, data_dir), min_popularity)
 
@@ -447,6 +475,13 @@ def refresh_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds.refresh_code_lists(responses, output_folder(spark, data_dir, "seeds"))
 
 
+def code_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest fetched code lists would add, remove or rename, before they are loaded."""
+    t = Tables(spark, data_dir)
+    current = seeds.current_entries(t.genre_codes, t.country_codes, t.language_codes)
+    return seeds.code_list_changes(seeds.code_list_entries(t.code_list_responses), current, t.code_list_responses)
+
+
 # Older text exports.
 
 def legacy_movie_details_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,6 +572,22 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                                  output_folder(spark, data_dir, "published"))
 
 
+def query_published_models(spark: SparkSession, data_dir: str, question: str = catalog.DIRECTOR_BOX_OFFICE) -> DataFrame:
+    """Publish all models under catalog names and answer a SQL question over them."""
+    catalog.register_table(spark, catalog.RAW_TABLE, table_path(data_dir, "movie_details_raw"))
+    catalog.publish_models(spark, Tables(spark, data_dir).code_lists(), output_folder(spark, data_dir, "catalog_models"))
+    return catalog.ask(spark, question)
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str, since: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Publish the star as of ``since`` (UTC), then apply the records landed from then on; what changed, per mart."""
+    t = Tables(spark, data_dir)
+    raw, folder = t.movie_details_raw, output_folder(spark, data_dir, "incremental")
+    late = F.col("ingested_at") >= F.lit(datetime.datetime.fromisoformat(since).replace(tzinfo=datetime.timezone.utc))
+    incremental.publish_star(spark, raw.where(~late), t.code_lists(), folder)
+    return incremental.refresh_star(spark, raw, raw.where(late), folder)
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land titles, fetch their details, load code lists, build the star and check it."""
     t = Tables(spark, data_dir)

@@ -258,3 +258,29 @@ def person_career_span(credits: DataFrame) -> DataFrame:
         F.count_if("cast").alias("cast_movies"),
         F.count_if("crew").alias("crew_movies"),
     )
+
+
+#: People of one movie that a task pairs with the rest of its people at a time.
+BLOCK_PEOPLE = 256
+
+
+def repeat_collaborators(credits: DataFrame, people: DataFrame, min_movies: int = 2) -> DataFrame:
+    """Every pair of people credited in at least ``min_movies`` of the same movies, whatever their roles.
+
+    Only people with that many movies can be in a pair, so the others go first. A movie's people are
+    dealt into blocks, and each block is paired with all people of the movie under a key
+    of its own; a movie with a huge cast is thus spread over many tasks. Pairs are counted
+    map-side before they are shuffled.
+    """
+    cast = credits.where(F.col("person_id").isNotNull()).select("movie_id", "person_id").distinct()
+    busy = cast.groupBy("person_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_movies).select("person_id")
+    chosen = cast.join(busy, "person_id", "left_semi")
+    blocks = chosen.groupBy("movie_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PEOPLE).cast("int").alias("blocks"))
+    sized = chosen.join(blocks, "movie_id")
+    first = sized.select("movie_id", F.pmod(F.xxhash64("person_id"), "blocks").cast("int").alias("block"), F.col("person_id").alias("person_a"))
+    others = sized.select("movie_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("person_id").alias("person_b"))
+    pairs = (first.join(others, ["movie_id", "block"]).where("person_a < person_b")
+             .groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("movies")).where(F.col("movies") >= min_movies))
+    name = lambda side: people.select(F.col("person_id").alias(f"person_{side}"), F.col("name").alias(f"name_{side}"))
+    return pairs.join(name("a"), "person_a", "left").join(name("b"), "person_b", "left").select(
+        "person_a", "person_b", "name_a", "name_b", "movies")

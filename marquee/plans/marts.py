@@ -176,16 +176,13 @@ def staging_models(raw: DataFrame, latest: DataFrame | None = None) -> dict[str,
     }
 
 
-def marts_from_models(models: dict[str, DataFrame], code_lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eleven marts from staging models and the three code lists."""
+def model_marts(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight marts that come from staging models alone."""
     movies = models["stg_movies"]
     return {
         "dim_movies": dim_movies(movies),
         "dim_people": dim_people(models["int_credits"]),
         "dim_companies": dim_companies(models["int_movie_companies"]),
-        "dim_genres": dim_genres(code_lists["genres"]),
-        "dim_countries": dim_countries(code_lists["countries"]),
-        "dim_languages": dim_languages(code_lists["languages"]),
         "fct_movies": fct_movies(movies),
         "fct_credits": fct_credits(models["int_credits"]),
         "bridge_movies_genres": bridge_movies_genres(models["int_movie_genres"]),
@@ -194,6 +191,16 @@ def marts_from_models(models: dict[str, DataFrame], code_lists: dict[str, DataFr
     }
 
 
+def marts_from_models(models: dict[str, DataFrame], code_lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eleven marts from staging models and the three code lists."""
+    return {
+        **model_marts(models),
+        "dim_genres": dim_genres(code_lists["genres"]),
+        "dim_countries": dim_countries(code_lists["countries"]),
+        "dim_languages": dim_languages(code_lists["languages"]),
+    }
+
+
 def build_star(raw: DataFrame, code_lists: dict[str, DataFrame], latest: DataFrame | None = None) -> dict[str, DataFrame]:
     """All eleven marts, lazily, by name."""
     return marts_from_models(staging_models(raw, latest), code_lists)

@@ -221,6 +221,13 @@ def threshold_graded_orphans(child: DataFrame, column: str, parent: DataFrame, f
     )
 
 
+def report_by_table(report: DataFrame) -> DataFrame:
+    """Per checked table: how many checks ran, passed, warned and errored."""
+    graded = [F.count_if(F.col("status") == status).alias(name)
+              for status, name in (("pass", "passed"), ("warn", "warned"), ("error", "errored"))]
+    return report.groupBy("table_name").agg(F.count(F.lit(1)).alias("checks"), *graded)
+
+
 def suite_outcome(report: DataFrame) -> DataFrame:
     """One summary row: checks run, passed, warned and errored, and the overall status."""
     return report.agg(

@@ -514,3 +514,43 @@ SELECT 'countries', substr(upper(NULLIF(iso_3166_1, '')), 1, 2), NULLIF(english_
 UNION ALL
 SELECT 'languages', substr(lower(NULLIF(iso_639_1, '')), 1, 2), NULLIF(english_name, ''),
     NULLIF(name, '') FROM language_codes"""
+
+_PEOPLE_OF_MOVIES = "(SELECT DISTINCT movie_id, person_id FROM int_credits WHERE person_id IS NOT NULL)"
+REPEAT_COLLABORATORS_SQL = _over_models(f"""
+SELECT person_a, person_b, a.name AS name_a, b.name AS name_b, movies
+FROM (SELECT x.person_id AS person_a, y.person_id AS person_b, count(*) AS movies
+      FROM {_PEOPLE_OF_MOVIES} x JOIN {_PEOPLE_OF_MOVIES} y ON x.movie_id = y.movie_id AND x.person_id < y.person_id
+      GROUP BY ALL HAVING count(*) >= 2)
+LEFT JOIN dim_people a ON a.person_id = person_a LEFT JOIN dim_people b ON b.person_id = person_b""")
+
+DIRECTOR_BOX_OFFICE_SQL = _over_models("""
+SELECT person_id, (SELECT name FROM dim_people p WHERE p.person_id = d.person_id) AS name, count(*) AS movies,
+    CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+FROM (SELECT DISTINCT person_id, movie_id FROM int_credits WHERE job = 'Director' AND person_id IS NOT NULL) d
+LEFT JOIN stg_movies USING (movie_id) GROUP BY person_id""")
+
+POPULARITY_HISTORY_SQL = """
+WITH records AS (
+    SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, movie_id, payload_json AS p
+    FROM movie_details_raw WHERE payload_json IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY movie_id, day ORDER BY ingested_at DESC) = 1
+), people AS (
+    SELECT day, unnest(p.credits."cast").id AS id, unnest(p.credits."cast").popularity AS popularity FROM records
+    UNION ALL
+    SELECT day, unnest(p.credits.crew).id, unnest(p.credits.crew).popularity FROM records
+)
+SELECT day, 'movie' AS entity, movie_id AS entity_id, p.popularity, p.vote_average, CAST(p.vote_count AS BIGINT) AS vote_count FROM records
+UNION ALL
+SELECT day, 'person', id, avg(popularity), NULL, NULL FROM people WHERE id IS NOT NULL GROUP BY day, id"""
+
+CODE_LIST_CHANGES_SQL = f"""
+WITH new AS ({REFRESH_CODE_LISTS_SQL}), old AS (
+    SELECT 'genres' AS list_name, CAST(id AS VARCHAR) AS code, name AS english_name, NULL::VARCHAR AS native_name FROM genre_codes
+    UNION ALL SELECT 'countries', iso_3166_1, english_name, native_name FROM country_codes
+    UNION ALL SELECT 'languages', iso_639_1, english_name, name FROM language_codes
+)
+SELECT list_name, code, CASE WHEN old.english_name IS NULL THEN 'added' WHEN new.english_name IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+    old.english_name, new.english_name, old.native_name, new.native_name
+FROM old FULL JOIN new USING (list_name, code)
+WHERE (old.english_name, old.native_name) IS DISTINCT FROM (new.english_name, new.native_name)
+    AND list_name IN (SELECT list_name FROM code_list_responses)"""

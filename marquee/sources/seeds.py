@@ -90,3 +90,33 @@ def refresh_code_lists(responses: DataFrame, folder: str) -> DataFrame:
     entries = code_list_entries(responses)
     write_seeds(entries, folder)
     return entries
+
+
+def current_entries(genres: DataFrame, countries: DataFrame, languages: DataFrame) -> DataFrame:
+    """The code lists in use, in the form of ``code_list_entries``."""
+    null = F.lit(None).cast("string").alias("native_name")
+    parts = [
+        genres.select(F.lit("genres").alias("list_name"), F.col("id").cast("string").alias("code"), F.col("name").alias("english_name"), null),
+        countries.select(F.lit("countries").alias("list_name"), F.col("iso_3166_1").alias("code"), "english_name", "native_name"),
+        languages.select(F.lit("languages").alias("list_name"), F.col("iso_639_1").alias("code"), "english_name", F.col("name").alias("native_name")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def code_list_changes(fetched: DataFrame, current: DataFrame, fetched_lists: DataFrame) -> DataFrame:
+    """One row per code that fetched lists would add, remove or rename.
+
+    Codes and names are compared exactly; null names equal each other but not ''. Entries that agree give
+    no row. A list missing from ``fetched_lists`` (list_name) was not fetched, so nothing of it is removed.
+    """
+    names = ["english_name", "native_name"]
+    side = lambda frame, name: frame.select(
+        "list_name", "code", F.lit(True).alias(f"in_{name}"), *[F.col(c).alias(f"{name}_{c}") for c in names]).distinct()
+    known = current.join(fetched_lists.select("list_name").distinct(), "list_name", "left_semi")
+    both = side(known, "old").join(side(fetched, "new"), ["list_name", "code"], "full")
+    differs = F.lit(False)
+    for c in names:
+        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").when(differs, "renamed")
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        "list_name", "code", "change", *[f"{side_}_{c}" for c in names for side_ in ("old", "new")])

@@ -18,11 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-
-
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+from marquee.functions.columns import utc_day
 
 
 def per_movie_day(batch: DataFrame) -> DataFrame:

@@ -84,6 +84,10 @@ CASES = {
     "collection_performance": (jobs.collection_performance, ref.COLLECTION_PERFORMANCE_SQL),
     "films_by_language": (jobs.films_by_language, ref.FILMS_BY_LANGUAGE_SQL),
     "person_career_span": (jobs.person_career_span, ref.PERSON_CAREER_SPAN_SQL),
+    "repeat_collaborators": (jobs.repeat_collaborators, ref.REPEAT_COLLABORATORS_SQL),
+    "query_published_models": (jobs.query_published_models, ref.DIRECTOR_BOX_OFFICE_SQL),
+    "fct_popularity": (jobs.fct_popularity, ref.POPULARITY_HISTORY_SQL),
+    "code_list_changes": (jobs.code_list_changes, ref.CODE_LIST_CHANGES_SQL),
 }
 
 

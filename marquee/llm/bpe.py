@@ -29,7 +29,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, then runs of letters, numbers or other signs with one leading space, then white space.
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Words kept with their tokens in each worker; when full, the store starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 400_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:

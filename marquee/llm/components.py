@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import written
+from marquee.llm.tables import discard, written
 
 
 def is_settled(links: DataFrame) -> bool:
@@ -34,7 +34,8 @@ def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
         larger = larger.where("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = written(smaller.where("a <> b").unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        before, links = links, written(smaller.where("a <> b").unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        discard(before)
         rounds = rounds and rounds - 1
     known = links.unionByName(links.select(F.col("b").alias("a"), "b"))
     return known.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.tables import flag_members, written
+from marquee.llm.tables import discard, flag_members, written
 from marquee.llm.texts import Hashes, flat, mix, slices, with_gaps, words
 
 WORDS = 5
@@ -186,8 +186,11 @@ def early_enough() -> Column:
     return (7 * F.col("a_rank") <= 7 * F.col("a_size") - 3 * total) & (7 * F.col("b_rank") <= 7 * F.col("b_size") - 3 * total)
 
 
-def pivot_pairs(tiles: DataFrame, seed: int) -> DataFrame:
-    """a, b: for each item the one item of another part that it meets most often as the first of a tile."""
+def pivot_pairs(tiles: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """a, b: for each item the one item of another part that it meets most often as the first of a tile.
+
+    Also returns the table that the pairs are read from.
+    """
     order = F.xxhash64("item", F.lit(seed))
     columns = ("item", "part", "size", "rank")
     first = written(tiles.groupBy("shingle").agg(F.min(F.struct(order, *columns)).alias("first")).select(
@@ -195,15 +198,16 @@ def pivot_pairs(tiles: DataFrame, seed: int) -> DataFrame:
     others = tiles.select("shingle", *[F.col(c).alias(f"a_{c}") for c in columns])
     met = others.join(first, "shingle").where((F.col("a_part") != F.col("b_part")) & early_enough())
     counts = met.groupBy(F.col("a_item").alias("a"), F.col("b_item").alias("b")).agg(F.count("*").alias("n"))
-    return counts.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+    return counts.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b"), first
 
 
-def tile_pairs(tiles: DataFrame, signs: DataFrame) -> DataFrame:
+def tile_pairs(tiles: DataFrame, signs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """a, b: items of different parts that can be similar, by their ranks in a common tile and their signatures.
 
     Tiles are cut into bands of sizes that differ by a factor of up to 4/3, so
     the larger of two similar sets is in the same band as the smaller or the next one.
     Their first common shingle comes early enough in both to leave 3/7 of their sizes' sum.
+    Also returns the table that the pairs are read from.
     """
     rows = written(tiles.join(signs.drop("size"), "item").withColumn("band", F.floor(F.log("size") / F.log(F.lit(4 / 3)))))
     side = lambda frame, name: frame.select("shingle", "band", *[F.col(c).alias(f"{name}_{c}") for c in ("item", "part", "size", "rank", *SIGNS)])
@@ -217,7 +221,7 @@ def tile_pairs(tiles: DataFrame, signs: DataFrame) -> DataFrame:
         & may_overlap(total)
     )
     pairs = side(small, "a").join(side(rows, "b"), ["shingle", "band"]).where(possible)
-    return pairs.select(F.col("a_item").alias("a"), F.col("b_item").alias("b")).distinct()
+    return pairs.select(F.col("a_item").alias("a"), F.col("b_item").alias("b")).distinct(), rows
 
 
 def may_overlap(total: Column) -> Column:
@@ -293,15 +297,19 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     links, open_tiles = None, tiles.withColumn("part", F.col("item"))
     for seed in range(PIVOT_ROUNDS + 1):
         last = seed == PIVOT_ROUNDS
-        pairs = tile_pairs(open_tiles, items.drop("packed")) if last else pivot_pairs(open_tiles, seed)
+        pairs, table = tile_pairs(open_tiles, items.drop("packed")) if last else pivot_pairs(open_tiles, seed)
         found = similar_pairs(pairs, items)
-        links = written(found if links is None else links.unionByName(found))
+        before, links = links, written(found if links is None else links.unionByName(found))
+        discard(table, *([before] if before else []))
         groups = components(links, None if last else GROUP_ROUNDS)
         if not last:
             placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
                 "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))
             mixed = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
-            open_tiles = written(placed.join(mixed, "shingle", "left_semi"))
+            before, open_tiles = open_tiles, written(placed.join(mixed, "shingle", "left_semi"))
+            if seed:
+                discard(before)
+    discard(tiles, items, open_tiles, one)
 
     parts = members.join(groups, members["item"] == groups["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("part"))

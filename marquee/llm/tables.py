@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,35 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+#: Lets Spark remove the shuffle files of a query once its result is there.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folder of each table that ``written`` made and that is still in use.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def written(frame: DataFrame) -> DataFrame:
-    """The frame written once as a compressed table in the shared folder, and read from there."""
-    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """The frame written once as a compressed table in the shared folder, and read from there.
+
+    The shuffle files behind it are removed at once, as nothing reads them again.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``written`` made, once their successors are written; nothing may read them again."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def flag_members(docs: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:

@@ -15,19 +15,17 @@ def is_settled(links: DataFrame) -> bool:
     return nodes.where("up > 1 OR (up = 1 AND least = 0)").isEmpty()
 
 
-def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """node, component: the smallest node that each node of ``links`` (a, b) reaches.
 
     Every round ties a node's larger neighbours, then its smaller ones, to the
     smallest node known among them, so the number of rounds grows with the
     logarithm of the longest path. No node's neighbours are ever gathered in one
-    row: joins and minima do the work, and each round is stored. After so many
-    ``rounds`` the result may be unfinished: nodes of one component are then
-    connected, but a connected group may still have several.
+    row: joins and minima do the work, and each round is stored.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     links = written(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct())
-    while rounds != 0 and not is_settled(links):
+    while not is_settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -36,6 +34,5 @@ def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         before, links = links, written(smaller.where("a <> b").unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         discard(before)
-        rounds = rounds and rounds - 1
     known = links.unionByName(links.select(F.col("b").alias("a"), "b"))
     return known.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -30,8 +30,6 @@ CELLS = 1 << 20
 CELL_PARTS = 64
 #: So many times items are compared with one item each before whole tiles are.
 PIVOT_ROUNDS = 2
-#: Groups need not be complete before the last comparison; so many rounds find most of them.
-GROUP_ROUNDS = 2
 SIGNATURE_WORDS = 8
 SIGNS = [f"s{k}" for k in range(SIGNATURE_WORDS)]
 
@@ -237,7 +235,8 @@ def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Those pairs (a, b) of ``items`` whose shingle sets have a Jaccard similarity of at least 0.75."""
     side = lambda name, columns: items.select(F.col("item").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
     narrow = pairs.join(side("a", ["size", *SIGNS]), "a").join(side("b", ["size", *SIGNS]), "b")
-    possible = narrow.where(may_overlap(F.col("a_size") + F.col("b_size"))).select("a", "b")
+    # Written, so that the planner knows its size: texts stay where they are while the pairs are few enough to be sent to them.
+    possible = written(narrow.where(may_overlap(F.col("a_size") + F.col("b_size"))).select("a", "b"))
     whole = possible.join(side("a", ["packed"]), "a").join(side("b", ["packed"]), "b")
 
     def verify(batches):
@@ -301,7 +300,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         found = similar_pairs(pairs, items)
         before, links = links, written(found if links is None else links.unionByName(found))
         discard(table, *([before] if before else []))
-        groups = components(links, None if last else GROUP_ROUNDS)
+        groups = components(links)  # whole groups, as all pairs across the parts of an unfinished one would be compared
         if not last:
             placed = tiles.join(groups, tiles["item"] == groups["node"], "left").select(
                 "shingle", "item", "size", "rank", F.coalesce("component", "item").alias("part"))

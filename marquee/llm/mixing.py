@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored
+from marquee.llm.tables import stored, written
 
 #: Documents of a source fall into so many blocks, the unit in which its last pass is cut short.
 BLOCKS = 1024
-MOST_SENT_SOURCES = 100_000
 
 
 def bisect_exponent(totals: DataFrame, most_passes: float | None, entropy: float | None, steps: int = 24) -> float:
@@ -50,16 +49,16 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of the mix: ``docs`` with n_tokens, ``pass`` (from 1) and ``place``.
 
-    A document comes once for every pass it is in. Within a pass, ``place`` puts the
-    blocks of all sources, and the documents in a block, in a random order that
-    ``seed`` fixes. Tokens are counted as words. A null source is a source of its
+    A document comes once for every pass it is in. Ordered by ``place``, each source is spread
+    evenly over the whole mix: its passes follow one another, each with the blocks, and the
+    documents in a block, in another random order that ``seed`` fixes. Tokens are counted as words. A null source is a source of its
     own; texts without words cost nothing and come with their block. Existing columns of
     the added names are replaced.
     """
     added = ("n_tokens", "pass", "place")
-    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    kept = [c for c in docs.columns if c.lower() not in added and (keep_text or c != text)]
     counted = docs.select(
-        *[F.col(f"`{c}`") for c in kept], F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row_"), F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
         F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("_source_"),
         F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(BLOCKS)).alias("_block_"),
     )
@@ -78,12 +77,15 @@ def mix_sources(
     before = F.sum("tokens").over(Window.partitionBy("_source_").orderBy("_order_", "_block_")) - F.col("tokens") / 2
     last = blocks.join(passes, "_source_").withColumn("_order_", order).withColumn("_before_", before)
     taken = last.where(F.col("_before_") <= (F.col("passes") - whole) * F.col("source_tokens")).where(F.col("passes") > whole)
-    limits = passes.join(taken.groupBy("_source_").agg(F.max("_order_").alias("_limit_")), "_source_", "left").select(
-        "_source_", whole.alias("_whole_"), "_limit_")
-    limits = F.broadcast(limits) if totals.count() <= MOST_SENT_SOURCES else limits
+    # Written, so the planner knows its size when it joins the documents to it.
+    limits = written(passes.join(taken.groupBy("_source_").agg(F.max("_order_").alias("_limit_")), "_source_", "left").select(
+        "_source_", "passes", whole.alias("_whole_"), "_limit_"))
 
     again = F.coalesce(F.xxhash64("_source_", "_block_", F.lit(seed), F.col("_whole_")) <= F.col("_limit_"), F.lit(False))
     times = F.col("_whole_") + again.cast("int")
+    # Where the block stands in its pass, from 0 to 1: by the same order that cuts the last pass short.
+    within = F.xxhash64("_source_", "_block_", F.lit(seed), F.col("pass") - 1) / F.lit(2.0**64) + 0.5
+    position = (F.col("pass") - 1 + within) / F.col("passes")
     return counted.join(limits, "_source_").withColumn("pass", F.explode(F.sequence(F.lit(1), times))).select(
-        *kept, "n_tokens", "pass",
-        F.struct(F.xxhash64("pass", "_source_", "_block_", F.lit(seed)).alias("block"), F.xxhash64("pass", F.col(key), F.lit(seed)).alias("row")).alias("place"))
+        "_row_.*", "n_tokens", "pass",
+        F.struct(position.alias("position"), F.xxhash64("pass", f"_row_.`{key}`", F.lit(seed)).alias("row")).alias("place"))

@@ -1,102 +1,115 @@
-"""Perplexity of texts under an n-gram model of trusted text.
+"""Perplexity of texts under a word model of trusted text.
 
-An interpolated modified Kneser-Ney model of order 4 over 40 character classes.
-Counting runs over all trusted texts; joins of n-gram counts with their context
-counts give each n-gram's discounted share. At most 40**4 n-grams exist, so the
-model fits on every executor however large the corpus is.
+An interpolated modified Kneser-Ney model over pairs of neighbouring words. The pairs
+of all trusted texts are counted in tables that grow with the corpus, and joins look
+up what each document needs; no count is ever sent to one place. Trusted texts fall into two
+halves with a model each, and every text is scored by the model of the other half.
+So no text is judged by a model that has seen it, and thresholds hold for new texts too.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import flag_members, stored
-from marquee.llm.texts import BLANK, add_columns, flat, slices, with_gaps
+from marquee.llm.tables import discard, flag_members, written
+from marquee.llm.texts import Hashes, flat, mix, slices, with_gaps, words
 
-ORDER = 4
-CLASSES = 40
+START = np.uint64(0x5851F42D4C957F2D)  # stands for the word before the first one
 
 
-def character_classes() -> np.ndarray:
-    """The class of each byte: white space, single small letters, capitals, digits, bytes of other scripts, signs."""
-    kind = np.full(256, 39, np.int32)
-    kind[[*b".,;:!?'\"()-"]] = 37
-    kind[[*b"#*$%&|<>@^~_=+/\\"]] = 38
-    kind[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    kind[ord("A") : ord("Z") + 1] = 27
-    kind[ord("0") : ord("9") + 1] = 28
-    kind[0x80:0xC0] = 33 + np.arange(64) % 4
-    kind[0xC0:0xFF] = 29 + np.arange(63) % 4
-    kind[BLANK] = 0
-    return kind
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash of the word before and hash of the word itself, for every word."""
+    text, starts = with_gaps(data, offsets)
+    first, last = words(text)
+    word = Hashes(text).of(first, last)
+    owner = np.searchsorted(starts, first, "right") - 1
+    before = np.concatenate([[START], word[:-1]])[: len(word)]
+    before[np.flatnonzero(np.diff(owner, prepend=-1))] = START
+    return owner, before, word
 
 
-KIND = character_classes()
+def pair_key(model: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before + model.astype(np.uint64)) + word)
 
 
-def ngrams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """At each byte the number of the 4-gram that ends there; a text is preceded by white space."""
-    now = KIND[data]
-    total = now.copy()
-    for back in range(1, ORDER):
-        past = np.zeros_like(now)
-        past[back:] = now[:-back]
-        for k in range(back):
-            past[np.minimum(starts[:-1] + k, len(past) - 1)] = 0
-        total += past * CLASSES**back
-    return total
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """pair, model, before, word, n: every pair to look up, and how often the model's own texts hold it (0: never).
 
-
-def count_ngrams(docs: DataFrame, text: str) -> DataFrame:
-    """gram, n: how often each 4-gram occurs in all the texts."""
+    ``texts`` holds half (0 or 1), trusted and text.
+    """
 
     def run(batches):
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            data, offsets = flat(batch.column(0))
+            half, trusted = (np.array(batch.column(k)).astype(np.int64) for k in (0, 1))
+            data, offsets = flat(batch.column(2))
             for i, j in slices(offsets):
-                part, starts = with_gaps(data, offsets[i : j + 1])
-                total += np.bincount(ngrams(part, starts)[part != 0xFF], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
-
-    return docs.select(text).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each n-gram's discounted share of its context, and the weight each context leaves to the lower order."""
-    once = counts.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(x, 1) for x in once)
+                owner, before, word = word_pairs(data, offsets[i : j + 1])
+                own = trusted[i:j][owner] == 1
+                asked, taught = 1 - half[i:j][owner], half[i:j][owner][own]
+                model = np.concatenate([asked, taught])
+                before, word = np.concatenate([before, before[own]]), np.concatenate([word, word[own]])
+                pair, at, group = np.unique(pair_key(model, before, word), return_index=True, return_inverse=True)
+                n = np.bincount(group[len(asked) :], minlength=len(pair))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (pair.view(np.int64), model[at], before[at].view(np.int64), word[at].view(np.int64), n)],
+                    names=["pair", "model", "before", "word", "n"])
+
+    found = texts.select("half", "trusted", "text").mapInArrow(run, "pair long, model long, before long, word long, n long")
+    return found.groupBy("pair", "model", "before", "word").agg(F.sum("n").alias("n"))
+
+
+def discount(counts: DataFrame, n: str) -> Column:
+    """What to take off a count of 1, of 2 and of more, from how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(x, 1) for x in counts.agg(*[F.count_if(F.col(n) == k) for k in (1, 2, 3, 4)]).first())
     y = n1 / (n1 + 2 * n2)
     cuts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    counts = counts.withColumn("context", F.floor(F.col("gram") / CLASSES)).withColumn("cut", cut)
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    shares = counts.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("value"))
-    return shares, contexts.select(F.col("context").alias("gram"), (F.col("cuts") / F.col("total")).alias("value"))
+    return F.when(F.col(n) == 1, cuts[0]).when(F.col(n) == 2, cuts[1]).when(F.col(n) > 2, cuts[2]).otherwise(0.0)
 
 
-def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """The log probability of the last character class of every 4-gram, given the three before it.
+def pair_chances(pairs: DataFrame) -> DataFrame:
+    """pair, chance: the log probability of each pair's word after the word before it.
 
-    Lower orders count in how many contexts an n-gram occurs, not how often.
+    What discounts take from the counts after a word goes to all words by the number of
+    different words that each follows, and what they take from those numbers goes to all words alike.
     """
-    counts = stored(count_ngrams(docs, text))
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        orders.append(orders[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(1, 1 / CLASSES)
-    for order, level in enumerate(reversed(orders), 1):
-        shares, left = (np.zeros(CLASSES**order), np.ones(CLASSES ** (order - 1)))
-        for out, frame in zip((shares, left), discounted(level)):
-            table = frame.toArrow()  # at most CLASSES**order rows
-            out[table["gram"].to_numpy()] = table["value"].to_numpy()
-        lower = np.tile(chance, CLASSES if order > 1 else 1) if order > 1 else np.repeat(chance, CLASSES)
-        chance = shares + np.repeat(left, CLASSES) * lower
-    return np.log(chance).astype(np.float32)
+    seen = pairs.where("n > 0")
+    cut = discount(seen, "n")
+    contexts = seen.groupBy("model", "before").agg(F.sum("n").alias("total"), F.sum(cut).alias("left"))
+    kinds = written(pairs.groupBy("model", "word").agg(F.count_if(F.col("n") > 0).alias("kinds")))
+    kind_cut = discount(kinds, "kinds")
+    models = kinds.groupBy("model").agg(F.sum("kinds").alias("all_kinds"), F.sum(kind_cut).alias("kinds_left"), F.count("*").alias("words"))
+    # With nothing counted, all words are equally likely.
+    even = F.when(F.col("all_kinds") > 0, F.col("kinds_left") / F.col("all_kinds")).otherwise(1.0) / F.col("words")
+    own = F.when(F.col("all_kinds") > 0, (F.col("kinds") - kind_cut) / F.col("all_kinds")).otherwise(0.0)
+    single = kinds.join(models, "model").select("model", "word", (own + even).alias("single"))
+    chance = F.when(F.col("total").isNull(), F.col("single")).otherwise(
+        (F.col("n") - cut + F.col("left") * F.col("single")) / F.col("total"))
+    chances = written(pairs.join(single, ["model", "word"]).join(contexts, ["model", "before"], "left").select("pair", F.log(chance).alias("chance")))
+    discard(kinds)
+    return chances
+
+
+def text_pairs(texts: DataFrame) -> DataFrame:
+    """row, pair, n: the pairs of each text, to be looked up in the model of the other half."""
+
+    def run(batches):
+        for batch in batches:
+            row, half = (np.array(batch.column(k)).astype(np.int64) for k in (0, 1))
+            data, offsets = flat(batch.column(2))
+            for i, j in slices(offsets):
+                owner, before, word = word_pairs(data, offsets[i : j + 1])
+                pair = pair_key(1 - half[i:j][owner], before, word)
+                order = np.lexsort((pair, owner))
+                owner, pair = owner[order], pair[order]
+                new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (pair[1:] != pair[:-1])])[: len(pair)])
+                n = np.diff(np.append(new, len(pair)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[i:j][owner[new]]), pa.array(pair[new].view(np.int64)), pa.array(n.astype(np.int32))], names=["row", "pair", "n"])
+
+    return texts.select("row", "half", "text").mapInArrow(run, "row long, pair long, n int")
 
 
 def score_texts(
@@ -105,28 +118,30 @@ def score_texts(
 ) -> DataFrame:
     """Per row: ``key``, ``lang``, ``perplexity``, the language's ``threshold`` and ``kept``.
 
-    The threshold of a language is the given quantile of its trusted texts'
-    perplexities times ``slack``; languages without trusted texts, and rows without
-    a language, use that of all trusted texts. Rows without any text have no
-    perplexity and are not kept. Without trusted texts all others are kept.
+    ``labels`` holds ``key`` and ``quality``; 1 marks trusted texts. The threshold of a language is the
+    given quantile of its trusted texts' perplexities times ``slack``; languages without trusted texts,
+    and rows without a language, use that of all trusted texts. Rows without any word have no
+    perplexity and are not kept. Without trusted texts all others are kept. Keys may be null or repeated.
     """
-    ids = labels.where("quality = 1").select(key)
-    marked = flag_members(docs.select(key, text, lang), ids, key, "_trusted_")
-    chance = docs.sparkSession.sparkContext.broadcast(train(marked.where("_trusted_"), text))
-
-    def make(data, offsets):
-        part, starts = with_gaps(data, offsets)
-        values = np.where(part == 0xFF, 0, chance.value[ngrams(part, starts)])
-        length = np.diff(starts) - 1
-        mean = np.add.reduceat(values, starts[:-1], dtype=np.float64) / np.maximum(length, 1)
-        return [pa.array(np.exp(-mean), mask=length == 0)]
-
-    scored = stored(add_columns(marked, text, "perplexity double", make, keep_text=False))
-    limit = lambda frame: frame.agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
-    trusted = scored.where("_trusted_ AND perplexity IS NOT NULL")
-    everywhere = limit(trusted).first()[0]
-    # A row for each language: few enough to send to every executor.
-    by_lang = limit(trusted.where(F.col(lang).isNotNull()).groupBy(lang))
-    return scored.join(F.broadcast(by_lang), lang, "left").select(
-        key, lang, "perplexity", F.coalesce("threshold", F.lit(everywhere).cast("double")).alias("threshold"),
-    ).withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+    marked = flag_members(docs.select(key, text, lang), labels.where("quality = 1").select(key), key, "_trusted_")
+    # Rows with the same number have the same text, so counting them together leaves their mean as it is.
+    # The half goes by the text: no copy of a text is in the model that scores it.
+    texts = marked.select(
+        F.col(key).alias("key"), F.col(lang).alias("lang"), F.col("_trusted_").alias("trusted"), F.col(text).alias("text"),
+        F.xxhash64(text).alias("row"), F.pmod(F.xxhash64(text, F.lit(1)), F.lit(2)).alias("half"))
+    pairs = written(count_pairs(texts))
+    chances = pair_chances(pairs)
+    discard(pairs)
+    means = text_pairs(texts).join(chances, "pair").groupBy("row").agg(
+        F.exp(-F.sum(F.col("n") * F.col("chance")) / F.sum("n")).alias("perplexity"))
+    scored = written(texts.select("key", "lang", "trusted", "row").join(means, "row", "left"))
+    discard(chances)
+
+    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
+    trusted = scored.where("trusted AND perplexity IS NOT NULL")
+    everywhere = trusted.agg(limit).first()[0]
+    by_lang = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit)
+    threshold = F.coalesce("threshold", F.lit(everywhere).cast("double"))
+    return scored.join(by_lang, "lang", "left").select(
+        F.col("key").alias(key), F.col("lang").alias(lang), "perplexity", threshold.alias("threshold"),
+        (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from marquee.session import shared_folder
 
-#: Up to this many ids (8 bytes each) go to every executor; beyond it both sides are shuffled.
-MOST_SENT_IDS = 4_000_000
-
 
 def stored(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared checkpoint folder, so lost executors never cost its work again."""
@@ -56,8 +53,6 @@ def discard(*tables: DataFrame) -> None:
 def flag_members(docs: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
     """``docs`` with a boolean column ``name``: whether its ``key`` is in the one column of ``ids``."""
     ids = ids.toDF(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
-    if ids.count() <= MOST_SENT_IDS:
-        ids = F.broadcast(ids)
     return docs.drop(name).join(ids, key, "left").withColumn(name, F.coalesce(name, F.lit(False)))
 
 

@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice, in the order of the mix."""
     # Rows with the same id share a place; their texts put them in order and let them go to several tasks.
-    return mixing.mix_sources(docs, most_passes=2.0).orderBy("pass", "place", F.xxhash64("text")).select(*docs.columns)
+    return mixing.mix_sources(docs, most_passes=2.0).orderBy("place", F.xxhash64("text")).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

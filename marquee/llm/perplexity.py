@@ -31,34 +31,29 @@ def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return owner, before, word
 
 
-def pair_key(model: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(mix(before + model.astype(np.uint64)) + word)
+def keys(model: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the word before, of the word and of the pair, different in each model; a pair's is (2 * before) XOR word."""
+    before, word = mix(before + model.astype(np.uint64)), mix(word + model.astype(np.uint64))
+    return before, word, before << np.uint64(1) ^ word
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """pair, model, before, word, n: every pair to look up, and how often the model's own texts hold it (0: never).
-
-    ``texts`` holds half (0 or 1), trusted and text.
-    """
+def count_pairs(trusted: DataFrame) -> DataFrame:
+    """model, before, word, n: how often each half of the trusted texts (``half``, ``text``) holds each pair of words."""
 
     def run(batches):
         for batch in batches:
-            half, trusted = (np.array(batch.column(k)).astype(np.int64) for k in (0, 1))
-            data, offsets = flat(batch.column(2))
+            half = np.array(batch.column(0)).astype(np.int64)
+            data, offsets = flat(batch.column(1))
             for i, j in slices(offsets):
                 owner, before, word = word_pairs(data, offsets[i : j + 1])
-                own = trusted[i:j][owner] == 1
-                asked, taught = 1 - half[i:j][owner], half[i:j][owner][own]
-                model = np.concatenate([asked, taught])
-                before, word = np.concatenate([before, before[own]]), np.concatenate([word, word[own]])
-                pair, at, group = np.unique(pair_key(model, before, word), return_index=True, return_inverse=True)
-                n = np.bincount(group[len(asked) :], minlength=len(pair))
+                model = half[i:j][owner]
+                before, word, pair = keys(model, before, word)
+                _, at, n = np.unique(pair, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (pair.view(np.int64), model[at], before[at].view(np.int64), word[at].view(np.int64), n)],
-                    names=["pair", "model", "before", "word", "n"])
+                    [pa.array(x) for x in (model[at], before[at].view(np.int64), word[at].view(np.int64), n)], names=["model", "before", "word", "n"])
 
-    found = texts.select("half", "trusted", "text").mapInArrow(run, "pair long, model long, before long, word long, n long")
-    return found.groupBy("pair", "model", "before", "word").agg(F.sum("n").alias("n"))
+    found = trusted.select("half", "text").mapInArrow(run, "model long, before long, word long, n long")
+    return found.groupBy("model", "before", "word").agg(F.sum("n").alias("n"))
 
 
 def discount(counts: DataFrame, n: str) -> Column:
@@ -69,31 +64,39 @@ def discount(counts: DataFrame, n: str) -> Column:
     return F.when(F.col(n) == 1, cuts[0]).when(F.col(n) == 2, cuts[1]).when(F.col(n) > 2, cuts[2]).otherwise(0.0)
 
 
-def pair_chances(pairs: DataFrame) -> DataFrame:
-    """pair, chance: the log probability of each pair's word after the word before it.
+def gains(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """What known words and pairs add to a text's log probability, and that of an unknown word in each model.
 
     What discounts take from the counts after a word goes to all words by the number of
     different words that each follows, and what they take from those numbers goes to all words alike.
+    So a pair that was never counted has the probability left after its first word times that of its
+    second word alone. Returned are key, ``second`` and ``first``: what a word adds as the second and
+    as the first of a pair. Counted pairs have rows of their own, with what they add to that.
     """
-    seen = pairs.where("n > 0")
-    cut = discount(seen, "n")
-    contexts = seen.groupBy("model", "before").agg(F.sum("n").alias("total"), F.sum(cut).alias("left"))
-    kinds = written(pairs.groupBy("model", "word").agg(F.count_if(F.col("n") > 0).alias("kinds")))
+    cut = discount(pairs, "n")
+    firsts = written(pairs.groupBy("model", "before").agg((F.sum(cut) / F.sum("n")).alias("left"), F.sum("n").alias("total")))
+    kinds = written(pairs.groupBy("model", "word").agg(F.count("*").alias("kinds")))
     kind_cut = discount(kinds, "kinds")
-    models = kinds.groupBy("model").agg(F.sum("kinds").alias("all_kinds"), F.sum(kind_cut).alias("kinds_left"), F.count("*").alias("words"))
-    # With nothing counted, all words are equally likely.
-    even = F.when(F.col("all_kinds") > 0, F.col("kinds_left") / F.col("all_kinds")).otherwise(1.0) / F.col("words")
-    own = F.when(F.col("all_kinds") > 0, (F.col("kinds") - kind_cut) / F.col("all_kinds")).otherwise(0.0)
-    single = kinds.join(models, "model").select("model", "word", (own + even).alias("single"))
-    chance = F.when(F.col("total").isNull(), F.col("single")).otherwise(
-        (F.col("n") - cut + F.col("left") * F.col("single")) / F.col("total"))
-    chances = written(pairs.join(single, ["model", "word"]).join(contexts, ["model", "before"], "left").select("pair", F.log(chance).alias("chance")))
-    discard(kinds)
-    return chances
-
-
-def text_pairs(texts: DataFrame) -> DataFrame:
-    """row, pair, n: the pairs of each text, to be looked up in the model of the other half."""
+    models = kinds.groupBy("model").agg(F.sum("kinds").alias("all"), (F.sum(kind_cut) / F.sum("kinds") / (F.count("*") + 1)).alias("unknown"))
+    models = {r["model"]: (r["all"], r["unknown"]) for r in models.collect()}  # two rows
+    of = lambda k: F.when(F.col("model") == 0, models.get(0, (1, 1.0))[k]).otherwise(models.get(1, (1, 1.0))[k])
+    seconds = kinds.select("word", ((F.col("kinds") - kind_cut) / of(0) + of(1)).alias("single"), of(1).alias("unknown"))
+    nothing = F.lit(0.0)
+    more = F.log1p((F.col("n") - cut) / F.col("total") / F.col("left") / F.col("single"))
+    key = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+    table = written(
+        seconds.select(F.col("word").alias("key"), F.log(F.col("single") / F.col("unknown")).alias("second"), nothing.alias("first"))
+        .unionByName(firsts.select(F.col("before").alias("key"), nothing.alias("second"), F.log("left").alias("first")))
+        .unionByName(pairs.join(firsts.drop("model"), "before").join(seconds, "word").select(key.alias("key"), more.alias("second"), nothing.alias("first"))))
+    discard(firsts, kinds)
+    return table, {m: float(np.log(unknown)) for m, (_, unknown) in models.items()}
+
+
+def text_terms(texts: DataFrame) -> DataFrame:
+    """row, key, seconds, firsts: how often each text has a word as second and as first of a pair, and how often a pair.
+
+    Keys are those of the other half's model.
+    """
 
     def run(batches):
         for batch in batches:
@@ -101,15 +104,20 @@ def text_pairs(texts: DataFrame) -> DataFrame:
             data, offsets = flat(batch.column(2))
             for i, j in slices(offsets):
                 owner, before, word = word_pairs(data, offsets[i : j + 1])
-                pair = pair_key(1 - half[i:j][owner], before, word)
-                order = np.lexsort((pair, owner))
-                owner, pair = owner[order], pair[order]
-                new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (pair[1:] != pair[:-1])])[: len(pair)])
-                n = np.diff(np.append(new, len(pair)))
+                before, word, pair = keys(1 - half[i:j][owner], before, word)
+                key = np.concatenate([word, before, pair])
+                first = np.repeat([0, 1, 0], len(word))
+                owner = np.tile(owner, 3)
+                order = np.lexsort((key, owner))
+                owner, key, first = owner[order], key[order], first[order]
+                new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])])[: len(key)])
+                firsts = np.add.reduceat(first, new) if len(new) else first
+                seconds = np.diff(np.append(new, len(key))) - firsts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[i:j][owner[new]]), pa.array(pair[new].view(np.int64)), pa.array(n.astype(np.int32))], names=["row", "pair", "n"])
+                    [pa.array(row[i:j][owner[new]]), pa.array(key[new].view(np.int64)), pa.array(seconds.astype(np.int32)),
+                     pa.array(firsts.astype(np.int32))], names=["row", "key", "seconds", "firsts"])
 
-    return texts.select("row", "half", "text").mapInArrow(run, "row long, pair long, n int")
+    return texts.select("row", "half", "text").mapInArrow(run, "row long, key long, seconds int, firsts int")
 
 
 def score_texts(
@@ -128,14 +136,18 @@ def score_texts(
     # The half goes by the text: no copy of a text is in the model that scores it.
     texts = marked.select(
         F.col(key).alias("key"), F.col(lang).alias("lang"), F.col("_trusted_").alias("trusted"), F.col(text).alias("text"),
-        F.xxhash64(text).alias("row"), F.pmod(F.xxhash64(text, F.lit(1)), F.lit(2)).alias("half"))
-    pairs = written(count_pairs(texts))
-    chances = pair_chances(pairs)
+        F.xxhash64(text).alias("row"), F.pmod(F.xxhash64(text, F.lit(1)), F.lit(2)).alias("half"),
+        F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("n_words"))
+    pairs = written(count_pairs(texts.where("trusted")))
+    table, unknown = gains(pairs)
     discard(pairs)
-    means = text_pairs(texts).join(chances, "pair").groupBy("row").agg(
-        F.exp(-F.sum(F.col("n") * F.col("chance")) / F.sum("n")).alias("perplexity"))
+    added = F.sum(F.col("seconds") * F.col("second") + F.col("firsts") * F.col("first")).alias("gain")
+    gain = text_terms(texts).join(table, "key").groupBy("row").agg(added)
+    base = F.when(F.col("half") == 1, unknown.get(0, 0.0)).otherwise(unknown.get(1, 0.0))
+    means = texts.where("n_words > 0").groupBy("row", "half").agg(F.sum("n_words").alias("words")).join(gain, "row", "left").select(
+        "row", F.exp(-base - F.coalesce("gain", F.lit(0.0)) / F.col("words")).alias("perplexity"))
     scored = written(texts.select("key", "lang", "trusted", "row").join(means, "row", "left"))
-    discard(chances)
+    discard(table)
 
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     trusted = scored.where("trusted AND perplexity IS NOT NULL")

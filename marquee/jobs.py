@@ -22,7 +22,8 @@ from pyspark.sql import Window
 
 from marquee.operators import dedup, profiling
 from marquee.plans import (
-    analyses, build, catalog, history, incremental, legacy, legacy_quality, marts, publish, quality, refresh, staging,
+    analyses, build, catalog, history, incremental, legacy, legacy_quality, marts, publish, quality, refresh, salvage, spans, staging,
+    title_index,
 )
 from marquee.session import shared_folder
 from marquee.sources import landing, seeds, sinks
@@ -555,6 +556,41 @@ def read_legacy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_text_csv(spark, path, schemas.LEGACY_MOVIE_DETAILS)
 
 
+def salvage_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound rows of the text exports, set the damaged ones aside, and count values per converted column."""
+    t = Tables(spark, data_dir)
+    exports = {name: getattr(t, name) for name in salvage.TYPES}
+    return salvage.salvage(exports, output_folder(spark, data_dir, "salvaged_export"))
+
+
+# Stored summaries and indexes.
+
+def people_by_year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary of people per release year and answer every span of years from them."""
+    path = output_folder(spark, data_dir, "people_by_year")
+    spans.write_year_summaries(_credits(Tables(spark, data_dir), "release_date"), path)
+    return spans.people_by_span(spark, path)
+
+
+def title_search_index(spark: SparkSession, data_dir: str, searches: tuple[str, ...] = ("dor", "KA LO", "ka", "ΔΟΡ", "ロミ", "a.b")) -> DataFrame:
+    """Store an index of all titles and answer plain-text searches from it."""
+    folder = output_folder(spark, data_dir, "title_index")
+    title_index.write_index(_movies(Tables(spark, data_dir), ["title", "original_title"]), folder)
+    return title_index.search(spark, folder, list(searches))
+
+
+def box_office_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ["release_date", "revenue", "budget", "genres", "origin_country"]
+    return analyses.box_office_cube(_movies(Tables(spark, data_dir), fields))
+
+
+def next_fetches(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00", max_age_days: int = 180) -> DataFrame:
+    """Which discovered titles need their details fetched as of a UTC time, and why."""
+    t = Tables(spark, data_dir)
+    moment = F.lit(datetime.datetime.fromisoformat(as_of).replace(tzinfo=datetime.timezone.utc))
+    return landing.next_fetches(landing.discover_titles(t.discover_pages), t.raw_details(PAYLOAD_PRESENCE), moment, max_age_days)
+
+
 # Streaming.
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -284,3 +284,23 @@ def repeat_collaborators(credits: DataFrame, people: DataFrame, min_movies: int
     name = lambda side: people.select(F.col("person_id").alias(f"person_{side}"), F.col("name").alias(f"name_{side}"))
     return pairs.join(name("a"), "person_a", "left").join(name("b"), "person_b", "left").select(
         "person_a", "person_b", "name_a", "name_b", "movies")
+
+
+def box_office_cube(movies: DataFrame) -> DataFrame:
+    """Movies, revenue, budget and return for every release year, genre and origin country, with all totals.
+
+    Null stands for 'all'. Each movie lists the combinations it fits, every one once however often
+    a genre or country is linked, so one aggregate over its own rows gives all totals without a join.
+    """
+    options = lambda values: F.array_append(F.array_distinct(F.array_compact(F.coalesce(values, F.array()))), F.lit(None))
+    year = F.year("release_date")
+    rows = (movies.where("release_date IS NOT NULL")
+            .select("revenue", "budget", F.array(year, F.lit(None)).alias("years"), options(F.col("genres.id")).alias("genre_ids"),
+                    options(F.col("origin_country")).alias("codes"))
+            .withColumn("release_year", F.explode("years")).withColumn("genre_id", F.explode("genre_ids"))
+            .withColumn("country_code", F.explode("codes")))
+    both = (F.col("revenue") > 0) & (F.col("budget") > 0)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return rows.groupBy("release_year", "genre_id", "country_code").agg(
+        F.count("*").alias("movies"), total("revenue"), total("budget"),
+        (F.sum(F.when(both, F.col("revenue"))) / F.sum(F.when(both, F.col("budget")))).alias("roi"))

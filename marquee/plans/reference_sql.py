@@ -554,3 +554,35 @@ SELECT list_name, code, CASE WHEN old.english_name IS NULL THEN 'added' WHEN new
 FROM old FULL JOIN new USING (list_name, code)
 WHERE (old.english_name, old.native_name) IS DISTINCT FROM (new.english_name, new.native_name)
     AND list_name IN (SELECT list_name FROM code_list_responses)"""
+
+BOX_OFFICE_CUBE_SQL = _over_models("""
+SELECT y.release_year, g.genre_id, c.country_code, count(*) AS movies,
+    CAST(coalesce(sum(m.revenue), 0) AS BIGINT) AS revenue, CAST(coalesce(sum(m.budget), 0) AS BIGINT) AS budget,
+    sum(m.revenue) FILTER (WHERE m.revenue > 0 AND m.budget > 0) / sum(m.budget) FILTER (WHERE m.revenue > 0 AND m.budget > 0) AS roi
+FROM stg_movies m
+JOIN (SELECT movie_id, CAST(year(release_date) AS INT) AS release_year FROM stg_movies WHERE release_date IS NOT NULL
+      UNION ALL SELECT movie_id, NULL FROM stg_movies WHERE release_date IS NOT NULL) y USING (movie_id)
+JOIN (SELECT DISTINCT movie_id, genre_id FROM int_movie_genres WHERE genre_id IS NOT NULL
+      UNION ALL SELECT movie_id, NULL FROM stg_movies) g USING (movie_id)
+JOIN (SELECT DISTINCT movie_id, origin_country_code AS country_code FROM int_movie_countries WHERE origin_country_code IS NOT NULL
+      UNION ALL SELECT movie_id, NULL FROM stg_movies) c USING (movie_id)
+GROUP BY 1, 2, 3""")
+
+NEXT_FETCHES_SQL = f"""WITH {_DISCOVERED},
+fetches AS (
+    SELECT movie_id, max(ingested_at) AS newest, max(ingested_at) FILTER (WHERE payload_json IS NOT NULL) AS last_success_at
+    FROM movie_details_raw WHERE ingested_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY movie_id
+),
+judged AS (
+    SELECT d.movie_id, f.last_success_at, CASE
+        WHEN f.newest IS NULL THEN 'new'
+        WHEN f.last_success_at IS DISTINCT FROM f.newest THEN 'failed'
+        WHEN f.newest < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 4320 HOUR THEN 'stale' END AS reason
+    FROM (SELECT DISTINCT id AS movie_id FROM discovered WHERE id IS NOT NULL) d LEFT JOIN fetches f USING (movie_id)
+)
+SELECT movie_id, reason, last_success_at FROM judged WHERE reason IS NOT NULL"""
+
+TITLE_SEARCHES_SQL = _over_models("""
+SELECT s.search, m.movie_id, m.title, m.original_title
+FROM stg_movies m JOIN (SELECT unnest(['dor', 'KA LO', 'ka', 'ΔΟΡ', 'ロミ', 'a.b']) AS search) s
+    ON contains(lower(m.title), lower(s.search)) OR contains(lower(m.original_title), lower(s.search))""")

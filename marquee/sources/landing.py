@@ -113,6 +113,21 @@ def attach_details(ids: DataFrame, payloads: DataFrame) -> DataFrame:
     return ids.select(F.col("id").alias("movie_id")).join(payloads, "movie_id", "left")
 
 
+def next_fetches(ids: DataFrame, raw: DataFrame, as_of: Column, max_age_days: int) -> DataFrame:
+    """The distinct ``ids`` whose details must be fetched: movie_id, reason and last_success_at.
+
+    'new' has no fetch up to ``as_of``; the newest fetch of 'failed' found nothing; that of
+    'stale' is more than ``max_age_days`` days of 24 hours old. Others are up to date and give no row.
+    """
+    fetched = raw.where(F.col("ingested_at") <= as_of).groupBy("movie_id").agg(
+        F.max("ingested_at").alias("last"), F.max(F.when(F.col("payload_json").isNotNull(), F.col("ingested_at"))).alias("last_success_at"))
+    age = F.unix_micros(as_of) - F.unix_micros("last")
+    reason = (F.when(F.col("last").isNull(), "new").when(F.col("last_success_at").isNull() | (F.col("last_success_at") < F.col("last")), "failed")
+              .when(age > max_age_days * 86_400_000_000, "stale"))
+    wanted = ids.select(F.col("id").alias("movie_id")).where("movie_id IS NOT NULL").distinct()
+    return wanted.join(fetched, "movie_id", "left").select("movie_id", reason.alias("reason"), "last_success_at").where("reason IS NOT NULL")
+
+
 def wrap_envelope(details: DataFrame, ingested_at) -> DataFrame:
     """(movie_id, payload_json, ingested_at) with the run's ingestion time passed in, so reruns agree."""
     return details.select(

@@ -12,6 +12,9 @@ from marquee.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
+    "title_search_index": (jobs.title_search_index, ref.TITLE_SEARCHES_SQL),
+    "box_office_cube": (jobs.box_office_cube, ref.BOX_OFFICE_CUBE_SQL),
+    "next_fetches": (jobs.next_fetches, ref.NEXT_FETCHES_SQL),
     "stg_movies": (jobs.stg_movies, ref.STG_MOVIES_SQL),
     "stg_cast": (jobs.stg_cast, ref.STG_CAST_SQL),
     "stg_crew": (jobs.stg_crew, ref.STG_CREW_SQL),

@@ -579,6 +579,10 @@ def title_search_index(spark: SparkSession, data_dir: str, searches: tuple[str,
     return title_index.search(spark, folder, list(searches))
 
 
+def dim_movies_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.description_history(Tables(spark, data_dir).raw_details(history.DESCRIPTION))
+
+
 def box_office_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["release_date", "revenue", "budget", "genres", "origin_country"]
     return analyses.box_office_cube(_movies(Tables(spark, data_dir), fields))

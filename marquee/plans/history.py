@@ -1,14 +1,15 @@
-"""Popularity over time, from the records that repeated fetches leave behind."""
+"""Popularity and descriptions over time, from the records that repeated fetches leave behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import utc_day
+from marquee.functions.json import to_json_keep_nulls
 from marquee.operators.dedup import latest_per_key
 from marquee.plans.marts import EXACT_POPULARITY
-from marquee.plans.staging import PAYLOAD, TIE_FIELDS
+from marquee.plans.staging import PAYLOAD, TIE_FIELDS, movie_columns
 
 
 def day_records(raw: DataFrame, fields: list[str]) -> DataFrame:
@@ -41,3 +42,28 @@ def popularity_history(raw: DataFrame) -> DataFrame:
     return rows.groupBy("day", "entity", F.col("id").alias("entity_id")).agg(
         F.when(F.col("entity") == "movie", F.max("popularity")).otherwise(mean).alias("popularity"),
         F.max("vote_average").alias("vote_average"), F.max("vote_count").alias("vote_count"))
+
+
+#: What describes a movie, in the order of the movie dimension.
+DESCRIPTION = ["imdb_id", "title", "original_title", "status", "release_date", "original_language", "overview", "tagline",
+               "homepage", "belongs_to_collection", "backdrop_path", "poster_path"]
+
+
+def description_history(raw: DataFrame) -> DataFrame:
+    """Every version of each movie's description, with the time from which and until which it was valid.
+
+    A successful fetch whose description differs from that of the fetch before starts a version;
+    the last one has no end. Of several fetches at one instant one counts. Versions are told apart by
+    hashes, so a movie's many fetches are put in order as narrow rows, and only
+    those that start a version are read whole.
+    """
+    fetched = raw.where(F.col(PAYLOAD).isNotNull()).select(
+        "movie_id", "ingested_at", F.struct(*[c.alias(f) for f, c in movie_columns(DESCRIPTION).items()]).alias("described"))
+    fetched = fetched.withColumn("version", F.xxhash64(to_json_keep_nulls("described")))
+    instants = fetched.groupBy("movie_id", "ingested_at").agg(F.min("version").alias("version"))
+    in_order = Window.partitionBy("movie_id").orderBy("ingested_at")
+    starts = (instants.withColumn("before", F.lag("version").over(in_order)).where(~F.col("version").eqNullSafe(F.col("before")))
+              .withColumn("valid_to", F.lead("ingested_at").over(in_order)).drop("before"))
+    key = ["movie_id", "ingested_at", "version"]
+    versions = fetched.join(starts, key).groupBy(*key, "valid_to").agg(F.first("described").alias("described"))
+    return versions.select("movie_id", "described.*", F.col("ingested_at").alias("valid_from"), "valid_to")

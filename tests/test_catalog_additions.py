@@ -34,6 +34,19 @@ def test_a_movie_has_one_record_a_day_and_failed_fetches_none(spark):
                      (3, "movie", 1): (1.0, 9), (3, "person", 7): (2.0, None), (1, "movie", 2): (4.0, 9)}
 
 
+def test_every_change_of_a_description_starts_a_version(spark):
+    day = lambda d: datetime.datetime(2025, 3, d, tzinfo=datetime.timezone.utc)
+    payload = lambda title, tagline=None, date="2001-02-03": {"title": title, "tagline": tagline, "release_date": date, "original_language": "EN"}
+    rows = [(1, payload("A"), day(1)), (1, payload("A"), day(1)), (1, payload("A"), day(2)), (1, None, day(3)), (1, payload("A", ""), day(4)),
+            (1, payload("A"), day(5)), (1, payload(None, "A"), day(6)), (2, None, day(1)), (3, payload("C", date=None), day(9))]
+    full = [(i, p and {f: p.get(f) for f in history.DESCRIPTION}, t) for i, p, t in rows]
+    raw = spark.createDataFrame(full, schemas.raw_details(history.DESCRIPTION))
+    found = history.description_history(raw).orderBy("movie_id", "valid_from").selectExpr(
+        "movie_id", "title", "tagline", "day(valid_from)", "day(valid_to)", "original_language")
+    assert [tuple(r) for r in found.collect()] == [
+        (1, "A", None, 1, 4, "en"), (1, "A", "", 4, 5, "en"), (1, "A", None, 5, 6, "en"), (1, None, "A", 6, None, "en"), (3, "C", None, 9, None, "en")]
+
+
 def test_code_list_changes(spark):
     schema = "list_name string, code string, english_name string, native_name string"
     old = [("genres", "1", "Drama", None), ("genres", "2", "War", None), ("countries", "NA", "Namibia", None), ("countries", "XA", "Same", ""),

@@ -96,10 +96,14 @@ def set_numbers(value: np.ndarray, doc: np.ndarray, size: np.ndarray) -> np.ndar
 
 
 def signatures(value: np.ndarray, doc: np.ndarray, count: int) -> np.ndarray:
-    """A 512-bit map for each text with a bit set for every shingle."""
+    """A 512-bit map for each text, in which every shingle flips one bit.
+
+    The shingles that two texts share flip the same bits in both, so the maps of long texts still differ.
+    """
     bit = (mix(value & np.uint64(2**63 - 1)) >> np.uint64(55)).astype(np.int64)
+    place, times = np.unique(doc * (64 * SIGNATURE_WORDS) + bit, return_counts=True)
     bits = np.zeros((count, 64 * SIGNATURE_WORDS), bool)
-    bits[doc, bit] = True
+    bits.flat[place[times % 2 == 1]] = True
     return np.packbits(bits, axis=1).view(np.int64)
 
 
@@ -225,7 +229,7 @@ def tile_pairs(tiles: DataFrame, signs: DataFrame) -> tuple[DataFrame, DataFrame
 def may_overlap(total: Column) -> Column:
     """Whether the signatures of a and b allow an overlap of 3/7 of the ``total`` of both sizes.
 
-    Every differing bit stands for a shingle that only one set has: overlap <= (total - differ) / 2.
+    Every differing bit takes at least one shingle that only one set has: overlap <= (total - differ) / 2.
     """
     differ = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SIGNS), F.lit(0))
     return 7 * (total - differ) >= 6 * total

@@ -239,9 +239,12 @@ def similar_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Those pairs (a, b) of ``items`` whose shingle sets have a Jaccard similarity of at least 0.75."""
     side = lambda name, columns: items.select(F.col("item").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
     narrow = pairs.join(side("a", ["size", *SIGNS]), "a").join(side("b", ["size", *SIGNS]), "b")
-    # Written, so that the planner knows its size: texts stay where they are while the pairs are few enough to be sent to them.
+    # Written, so that the planner knows its size, and only texts of these pairs are moved.
     possible = written(narrow.where(may_overlap(F.col("a_size") + F.col("b_size"))).select("a", "b"))
-    whole = possible.join(side("a", ["packed"]), "a").join(side("b", ["packed"]), "b")
+    ends = possible.select("a").unionByName(possible.select(F.col("b").alias("a")))
+    texts = flag_members(items.select("item", "packed"), ends, "item", "_chosen_").where("_chosen_")
+    text = lambda name: texts.select(F.col("item").alias(name), F.col("packed").alias(f"{name}_packed"))
+    whole = possible.join(text("a"), "a").join(text("b"), "b")
 
     def verify(batches):
         unpack = zstandard.ZstdDecompressor().decompress

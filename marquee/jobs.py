@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from pyspark.sql import Window
 
 from marquee.operators import dedup, profiling
 from marquee.plans import (
-    analyses, build, catalog, history, incremental, legacy, legacy_quality, marts, publish, quality, refresh, salvage, spans, staging,
-    title_index,
+    analyses, build, catalog, history, incremental, legacy, legacy_quality, marts, migration, publish, quality, refresh, salvage,
+    separation, spans, staging, title_index,
 )
 from marquee.session import shared_folder
 from marquee.sources import landing, seeds, sinks
@@ -423,6 +424,13 @@ def repeat_collaborators(spark: SparkSession, data_dir: str, min_movies: int = 2
     return analyses.repeat_collaborators(credits, marts.dim_people(credits), min_movies)
 
 
+def degrees_of_separation(spark: SparkSession, data_dir: str, person_id: int | None = None) -> DataFrame:
+    """Everyone connected to one person through shared movies; by default to the person in the most movies."""
+    credits = int_credits(spark, data_dir)
+    folder = output_folder(spark, data_dir, f"separation/{uuid.uuid4().hex}")
+    return separation.degrees_of_separation(credits, marts.dim_people(credits), folder, person_id)
+
+
 def fct_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Tables(spark, data_dir).raw_details([*staging.TIE_FIELDS, *staging.CREDIT_FIELDS])
     return history.popularity_history(raw)
@@ -534,6 +542,23 @@ def legacy_bridge_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.legacy_bridge_companies(legacy_movie_companies(spark, data_dir))
 
 
+def star_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the current star covers the older one; the keys that differ are written beside the other outputs."""
+    t = Tables(spark, data_dir)
+    older = legacy.build_legacy_star(
+        t.legacy_movie_details, t.legacy_credits, t.legacy_people, t.genre_codes, t.country_codes, t.language_codes)
+    credits = int_credits(spark, data_dir)
+    current = {
+        "stg_movies": _movies(t, ["title", "release_date", "budget", "revenue"]),
+        "dim_people": marts.dim_people(credits),
+        "dim_companies": dim_companies(spark, data_dir),
+        "fct_cast": marts.fct_credits(credits).where("credit_type = 'Cast'"),
+        "bridge_movies_genres": bridge_movies_genres(spark, data_dir),
+        "bridge_movies_prod_companies": bridge_movies_prod_companies(spark, data_dir),
+    }
+    return migration.migration_check(spark, older | current, output_folder(spark, data_dir, "star_migration"))
+
+
 def legacy_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the older star from the text exports; (model, row_count) per written model."""
     t = Tables(spark, data_dir)
